@@ -154,3 +154,221 @@ def extract_request_check(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "ledger_marks"),
         _t(spark, folder, "extract_requests"),
     )
+
+
+# --- listing, names and archives -----------------------------------------------
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "log_files")
+
+
+def zip_members(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.sources import archives
+
+    return archives.zip_members(archives.archive_entries(_listing(spark, folder)))
+
+
+def corrupt_archives(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.sources import archives
+
+    return archives.corrupt_archives(archives.archive_entries(_listing(spark, folder)))
+
+
+def _names(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import discovery
+    from sensorlake.sources import archives
+
+    listing = _listing(spark, folder)
+    return discovery.candidate_names(listing, archives.archive_entries(listing))
+
+
+def filename_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import discovery
+
+    return discovery.filename_metadata(_names(spark, folder))
+
+
+def rejected_names(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import discovery
+
+    return discovery.rejected_names(_names(spark, folder))
+
+
+def file_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import discovery
+
+    return discovery.file_coverage(_names(spark, folder), _t(spark, folder, "plants"))
+
+
+def shared_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import planning
+    from sensorlake.sources import archives
+
+    return planning.shared_ledger_keys(archives.archive_entries(_listing(spark, folder)))
+
+
+def stale_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import planning
+    from sensorlake.sources import archives
+
+    listing = _listing(spark, folder)
+    return planning.stale_ledger_entries(
+        _t(spark, folder, "ledger_marks"), listing, archives.archive_entries(listing)
+    )
+
+
+def ingest_request_check(spark: SparkSession, folder: str) -> DataFrame:
+    from sensorlake.plans import planning
+
+    return planning.ingest_request_check(
+        _t(spark, folder, "ingest_runs"), _t(spark, folder, "event_windows"), _listing(spark, folder)
+    )
+
+
+# --- planning one request --------------------------------------------------------
+
+
+def _run(spark: SparkSession, folder: str, run_seq: int | None):
+    from sensorlake.plans import planning
+
+    return planning.request_from_table(
+        _t(spark, folder, "ingest_runs"), _t(spark, folder, "ledger_marks"), run_seq
+    )
+
+
+def _plan(spark: SparkSession, folder: str, run_seq: int | None):
+    from sensorlake.plans import planning
+
+    r = _run(spark, folder, run_seq)
+    return planning.plan_request(
+        spark,
+        _listing(spark, folder),
+        _t(spark, folder, "plants"),
+        _t(spark, folder, "event_windows"),
+        _t(spark, folder, "ledger_marks"),
+        r,
+    )
+
+
+def file_discovery(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import discovery
+
+    r = _run(spark, folder, run_seq)
+    files = discovery.discover(_listing(spark, folder), r.folder, r.name_patterns)
+    return files.select("source_file", "source_zip", "internal_path", "file_name", "modified")
+
+
+def file_sets(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    return _plan(spark, folder, run_seq).sets
+
+
+def event_overlap(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import planning
+
+    return planning.event_overlap(_plan(spark, folder, run_seq))
+
+
+def unprocessed_pairs(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import planning
+
+    return planning.unprocessed_pairs(_plan(spark, folder, run_seq))
+
+
+def pending_files(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import planning
+
+    return planning.pending_files(_plan(spark, folder, run_seq))
+
+
+def pending_by_event(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import planning
+
+    return planning.pending_by_event(_plan(spark, folder, run_seq))
+
+
+def reread_pairs(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import planning
+
+    return planning.reread_pairs(_plan(spark, folder, run_seq))
+
+
+# --- reading the pending files -------------------------------------------------------
+
+
+def _batch(spark: SparkSession, folder: str, run_seq: int | None):
+    from sensorlake.plans import ingest
+
+    r = _run(spark, folder, run_seq)
+    return ingest.build_batch(
+        spark,
+        _listing(spark, folder),
+        _t(spark, folder, "plants"),
+        _t(spark, folder, "event_windows"),
+        _t(spark, folder, "ledger_marks"),
+        r,
+    )
+
+
+def decoded_lines(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    return logs.decoded_lines(_batch(spark, folder, run_seq).tables)
+
+
+def rejected_files(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    # One reason per file: the first that applies (decode, header, row_too_long).
+    rejected = _batch(spark, folder, run_seq).rejected
+    from pyspark.sql import functions as F
+
+    rank = F.when(F.col("reason") == "decode", 0).when(F.col("reason") == "header", 1).otherwise(2)
+    return (
+        rejected.withColumn("_zip", logs.zip_key())
+        .groupBy("source_file", "_zip")
+        .agg(F.min_by(F.struct("source_zip", "reason"), rank).alias("_r"))
+        .select("source_file", F.col("_r.source_zip").alias("source_zip"), F.col("_r.reason").alias("reason"))
+    )
+
+
+def header_table(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    return logs.header_table(_batch(spark, folder, run_seq).tables)
+
+
+def header_cleanup(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    return _batch(spark, folder, run_seq).kept
+
+
+def header_text_strip(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    return logs.header_text_strip(_batch(spark, folder, run_seq).tables)
+
+
+def data_cells(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    return _batch(spark, folder, run_seq).cells
+
+
+def time_text_parse(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    return logs.time_text_parse(_batch(spark, folder, run_seq).cells)
+
+
+def wide_to_long(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    return logs.batch_columns(_batch(spark, folder, run_seq).long_rows)
+
+
+def first_file_wins(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import logs
+
+    return logs.batch_columns(_batch(spark, folder, run_seq).rows)
+
+
+def ledger_new_marks(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    return _batch(spark, folder, run_seq).marks
