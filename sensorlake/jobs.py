@@ -372,3 +372,89 @@ def first_file_wins(spark: SparkSession, folder: str, run_seq: int | None = None
 
 def ledger_new_marks(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
     return _batch(spark, folder, run_seq).marks
+
+
+# --- jobs that write -------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, folder: str, work: str):
+    from sensorlake.plans.store import Ledger, Store
+
+    base = folder.rstrip("/")
+    store = Store(spark, (f"{base}/readings.parquet",), f"{work}/readings")
+    ledger = Ledger(spark, (f"{base}/ledger_marks.parquet",), f"{work}/ledger_marks")
+    return store, ledger
+
+
+def run_ingest(spark: SparkSession, folder: str, run_seq: int | None = None, work: str | None = None):
+    """One ingest request over the tables in ``folder``; writes go to ``work``.
+
+    The given readings and ledger_marks stay read-only snapshots of the store
+    and ledger; new rows and marks are appended under ``work`` (by default a
+    fresh folder under the session's checkpoint folder).
+    """
+    from sensorlake.plans import ingest
+    from sensorlake.session import work_dir
+
+    work = work or work_dir(spark, "ingest")
+    store, ledger = _store(spark, folder, work)
+    r = _run(spark, folder, run_seq)
+    return ingest.incremental_ingest(
+        spark,
+        _listing(spark, folder),
+        _t(spark, folder, "plants"),
+        _t(spark, folder, "event_windows"),
+        _t(spark, folder, "ingest_runs"),
+        store,
+        ledger,
+        r,
+    )
+
+
+def incremental_ingest(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    return run_ingest(spark, folder, run_seq).appended
+
+
+def ingest_counts(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import ingest
+
+    return ingest.ingest_counts(run_ingest(spark, folder, run_seq))
+
+
+def ledger_upsert(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
+    from sensorlake.plans import ingest
+    from sensorlake.session import work_dir
+
+    from sensorlake.session import materialize
+
+    marks = materialize(_batch(spark, folder, run_seq).marks, "marks")
+    _, ledger = _store(spark, folder, work_dir(spark, "ledger"))
+    return ingest.ledger_upsert(ledger, marks)
+
+
+def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every request after the ledger's last run, in order; rows tagged by run."""
+    from pyspark.sql import functions as F
+
+    from sensorlake.plans import ingest
+    from sensorlake.session import work_dir
+
+    store, ledger = _store(spark, folder, work_dir(spark, "replay"))
+    seqs = ingest.runs_after_ledger(_t(spark, folder, "ingest_runs"), ledger.read())
+    results = ingest.replay_runs(
+        spark,
+        _listing(spark, folder),
+        _t(spark, folder, "plants"),
+        _t(spark, folder, "event_windows"),
+        _t(spark, folder, "ingest_runs"),
+        store,
+        ledger,
+        seqs,
+    )
+    out = None
+    for seq, result in results:
+        rows = result.appended.withColumn("appended_by", F.lit(seq).cast("long"))
+        out = rows if out is None else out.unionByName(rows)
+    if out is None:
+        out = store.read().limit(0).withColumn("appended_by", F.lit(None).cast("long"))
+    return out

@@ -2,7 +2,7 @@
 
 One request runs as one Spark plan over all its file sets (never a loop over
 sets). Order of effects: the new store rows and the ledger marks are both
-computed and checkpointed first (they derive from the store and ledger about
+computed and staged first (they derive from the store and ledger about
 to be appended to), then the store is appended, then the ledger. A stop
 between the two writes repeats the load on the next run, which the duplicate
 check turns into no new rows, and writes the missing marks.
@@ -23,6 +23,7 @@ from sensorlake.operators.ledger import current_state
 from sensorlake.plans import logs, planning
 from sensorlake.plans.planning import IngestRequest, Plan
 from sensorlake.plans.store import Ledger, Store, new_rows
+from sensorlake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -110,22 +111,20 @@ def incremental_ingest(
     store: Store,
     ledger: Ledger,
     r: IngestRequest,
-    write_ledger: bool = True,
 ) -> IngestResult:
     """Run one request against ``store`` and ``ledger``; returns what it wrote."""
-    problems = request_problems(spark, ingest_runs, event_windows, listing, r).checkpoint(eager=True)
+    problems = materialize(request_problems(spark, ingest_runs, event_windows, listing, r), "problems")
     for p in problems.collect():
         log.warning("ingest request %s: %s %s", p["run_seq"], p["problem"], p["detail"] or "")
     batch = build_batch(spark, listing, plants, event_windows, ledger.read(), r)
-    rejected = batch.rejected.checkpoint(eager=True)
+    rejected = materialize(batch.rejected, "rejected")
     for f in rejected.collect():
         log.warning("skipped file %s (archive %s): %s", f["source_file"], f["source_zip"], f["reason"])
     # Both outputs derive from the tables about to be appended to: fix them first.
-    appended = new_rows(batch.rows, store.read()).checkpoint(eager=True)
-    marks = batch.marks.checkpoint(eager=True)
+    appended = materialize(new_rows(batch.rows, store.read()), "appended")
+    marks = materialize(batch.marks, "marks")
     store.append(appended)
-    if write_ledger:
-        ledger.append(marks)
+    ledger.append(marks)
     return IngestResult(appended, marks, rejected, problems, batch)
 
 

@@ -9,6 +9,7 @@ files under a fresh sub-folder of it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session (tests, notebooks): a private scratch folder will do.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlake-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
@@ -61,13 +67,17 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
         return False
 
 
-def materialize(df):
-    """Cut lineage of a small or reused frame with a reliable checkpoint, if one is configured.
+def materialize(df, purpose: str = "stage"):
+    """Write a frame once to the shared folder and read it back, cutting its lineage.
 
-    Used where a frame is read several times (names for a pivot, the rows,
-    the catalog) so its source is scanned once. Without a checkpoint folder
-    the frame is returned as is and simply recomputed.
+    Used where a frame is read several times (a pivot's names, rows and
+    catalog; a request's pending files; decoded lines feeding several steps)
+    or must be fixed before the tables it derives from are written. Unlike an
+    RDD checkpoint, which computes its input twice unless cached, this costs
+    one computation and one columnar write, and the result survives the loss
+    of any executor.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
