@@ -30,12 +30,19 @@ def overlap_join(
     left_span: tuple[str, str],
     right_span: tuple[str, str],
     broadcast_rows: int = BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """Inner join on span overlap. Span columns must be distinct between the sides."""
+    """Inner join on span overlap. Span columns must be distinct between the sides.
+
+    ``known_rows`` is an upper bound on the right side's rows when the caller
+    has one (for example, the events listed in one request); otherwise the
+    right side is counted, up to ``broadcast_rows + 1``.
+    """
     ls, le = (F.col(c) for c in left_span)
     rs, re_ = (F.col(c) for c in right_span)
     cond = (rs <= le) & (ls < re_)
-    if _bounded_count(right, broadcast_rows) <= broadcast_rows:
+    size = known_rows if known_rows is not None else _bounded_count(right, broadcast_rows)
+    if size <= broadcast_rows:
         return left.join(F.broadcast(right), cond, "inner")
 
     def days(df: DataFrame, s, e, name: str) -> DataFrame:

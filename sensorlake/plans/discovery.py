@@ -75,11 +75,15 @@ def rejected_names(names: DataFrame) -> DataFrame:
     )
 
 
-def discover(listing: DataFrame, folder: str, patterns: list[str]) -> DataFrame:
+def discover(
+    listing: DataFrame, folder: str, patterns: list[str], entries: DataFrame | None = None
+) -> DataFrame:
     """Logger files a request sees under ``folder`` whose names match ``patterns`` and parse.
 
     Columns: source_file, source_zip, internal_path, file_name, modified,
     plant_code, machine_code, start_time, sensor_type, prefix.
+    ``entries`` may hold ``archives.archive_entries`` computed earlier for a
+    superset of the listing; only archives present in ``listing`` are used.
     """
     if not patterns:
         names = candidate_names(listing.limit(0), archives.archive_entries(listing.limit(0)))
@@ -93,7 +97,11 @@ def discover(listing: DataFrame, folder: str, patterns: list[str]) -> DataFrame:
         base_name("path").alias("file_name"),
         "modified",
     )
-    entries = archives.archive_entries(scoped)
+    if entries is None:
+        entries = archives.archive_entries(scoped)
+    else:
+        visible = scoped.select(F.col("path").alias("source_zip"))
+        entries = entries.join(visible, "source_zip", "left_semi")
     members = (
         archives.zip_members(entries)
         .where(matches_any(F.col("internal_path"), patterns))

@@ -49,25 +49,48 @@ def build_batch(
     event_windows: DataFrame,
     ledger_marks: DataFrame,
     r: IngestRequest,
+    entries: DataFrame | None = None,
 ) -> Batch:
-    plan = planning.plan_request(spark, listing, plants, event_windows, ledger_marks, r)
+    plan = planning.plan_request(spark, listing, plants, event_windows, ledger_marks, r, entries)
     pending = plan.pending
     tables = logs.file_tables(listing, pending, r.encoding)
     cells = logs.data_cells(tables)
     kept = logs.header_cleanup(tables)
     long_rows = logs.wide_to_long(cells, kept, pending)
-    rows = logs.first_file_wins(long_rows, kept, cells, pending)
+    with_data = logs.files_with_data(tables)
+    rows = logs.first_file_wins(long_rows, kept, with_data, pending)
     rejected = tables.rejected
-    marks = new_marks(plan, rows, rejected, r)
+    claimants = (
+        kept.select("source_file", logs.zip_key().alias("_zip"))
+        .distinct()
+        .join(with_data.select("source_file", logs.zip_key().alias("_zip")), ["source_file", "_zip"], "left_semi")
+    )
+    marks = new_marks(plan, claimants, rejected, r)
     return Batch(plan, tables, cells, kept, long_rows, rows, rejected, marks)
 
 
-def new_marks(plan: Plan, rows: DataFrame, rejected: DataFrame, r: IngestRequest) -> DataFrame:
+def sets_with_batch_rows(plan: Plan, claimants: DataFrame) -> DataFrame:
+    """Prefixes of sets whose first-file-wins batch is not empty.
+
+    A set has batch rows exactly when one of its readable files has a data
+    record and a kept column (``claimants``, keyed by source_file and _zip):
+    the first such file keeps all its columns. So this needs only the
+    per-file header table, not the batch itself.
+    """
+    return (
+        plan.pending.withColumn("_zip", logs.zip_key())
+        .join(claimants, ["source_file", "_zip"], "left_semi")
+        .select("prefix")
+        .distinct()
+    )
+
+
+def new_marks(plan: Plan, claimants: DataFrame, rejected: DataFrame, r: IngestRequest) -> DataFrame:
     """Each pending file with every request event overlapping its set's span.
 
     Rejected files get no marks, nor do the files of a set that yielded no rows.
     """
-    sets_with_rows = rows.select(prefix_of(base_name("source_file")).alias("prefix")).distinct()
+    sets_with_rows = sets_with_batch_rows(plan, claimants)
     bad = rejected.select("source_file", logs.zip_key().alias("_zip"))
     files = (
         plan.pending.join(sets_with_rows, "prefix", "left_semi")
@@ -75,7 +98,9 @@ def new_marks(plan: Plan, rows: DataFrame, rejected: DataFrame, r: IngestRequest
         .join(bad, ["source_file", "_zip"], "left_anti")
         .drop("_zip")
     )
-    marks = overlap_join(files, plan.events, ("set_start", "set_end"), ("event_start", "event_end"))
+    marks = overlap_join(
+        files, plan.events, ("set_start", "set_end"), ("event_start", "event_end"), known_rows=len(r.events)
+    )
     return marks.select(
         "source_file",
         "source_zip",
@@ -96,10 +121,31 @@ class IngestResult:
     batch: Batch
 
 
-def request_problems(spark: SparkSession, ingest_runs: DataFrame, event_windows: DataFrame,
-                     listing: DataFrame, r: IngestRequest) -> DataFrame:
-    one = ingest_runs.where(F.col("run_seq") == F.lit(r.run_seq))
-    return planning.ingest_request_check(one, event_windows, listing)
+def request_problems(
+    spark: SparkSession, event_windows: DataFrame, listing: DataFrame, r: IngestRequest
+) -> list[tuple[int, str, str | None]]:
+    """The checks of ``planning.ingest_request_check`` for one request, as a list.
+
+    One request needs only its listed windows and one probe of the listing.
+    """
+    problems: list[tuple[int, str, str | None]] = []
+    if not r.name_patterns:
+        problems.append((r.run_seq, "no_patterns", None))
+    if not r.events:
+        problems.append((r.run_seq, "no_events", None))
+    names = list(dict.fromkeys(r.events))
+    windows = {}
+    if names:
+        for w in event_windows.where(F.col("event").isin(names)).collect():
+            windows.setdefault(w["event"], []).append(w)
+    for name in names:
+        if name not in windows:
+            problems.append((r.run_seq, "unknown_event", name))
+        elif any(w["start_time"] > w["end_time"] for w in windows[name]):
+            problems.append((r.run_seq, "inverted_event", name))
+    if listing.where(F.col("path").startswith(r.folder + "/")).limit(1).count() == 0:
+        problems.append((r.run_seq, "no_files", None))
+    return problems
 
 
 def incremental_ingest(
@@ -111,17 +157,28 @@ def incremental_ingest(
     store: Store,
     ledger: Ledger,
     r: IngestRequest,
+    entries: DataFrame | None = None,
 ) -> IngestResult:
     """Run one request against ``store`` and ``ledger``; returns what it wrote."""
-    problems = materialize(request_problems(spark, ingest_runs, event_windows, listing, r), "problems")
-    for p in problems.collect():
-        log.warning("ingest request %s: %s %s", p["run_seq"], p["problem"], p["detail"] or "")
-    batch = build_batch(spark, listing, plants, event_windows, ledger.read(), r)
+    found = request_problems(spark, event_windows, listing, r)
+    for seq, problem, detail in found:
+        log.warning("ingest request %s: %s %s", seq, problem, detail or "")
+    problems = spark.createDataFrame(found, "run_seq long, problem string, detail string")
+    batch = build_batch(spark, listing, plants, event_windows, ledger.read(), r, entries)
+    if batch.plan.pending.isEmpty():
+        # Nothing to read: no store rows, no marks, nothing to write.
+        empty = spark.createDataFrame([], schemas.READINGS)
+        no_marks = spark.createDataFrame([], schemas.LEDGER_MARKS)
+        no_files = spark.createDataFrame([], "source_file string, source_zip string, reason string")
+        return IngestResult(empty, no_marks, no_files, problems, batch)
     rejected = materialize(batch.rejected, "rejected")
     for f in rejected.collect():
         log.warning("skipped file %s (archive %s): %s", f["source_file"], f["source_zip"], f["reason"])
     # Both outputs derive from the tables about to be appended to: fix them first.
-    appended = materialize(new_rows(batch.rows, store.read()), "appended")
+    touched = batch.plan.pending.select(
+        "plant_code", "machine_code", F.to_date("start_time").alias("file_date")
+    )
+    appended = materialize(new_rows(batch.rows, store.read(), touched), "appended")
     marks = materialize(batch.marks, "marks")
     store.append(appended)
     ledger.append(marks)
@@ -163,17 +220,23 @@ def replay_runs(
 ) -> list[tuple[int, IngestResult]]:
     """Run requests in order, each on the store and ledger the previous one left.
 
-    Each run sees only listing rows modified at or before its start.
+    Each run sees only listing rows modified at or before its start. Archive
+    directories are listed once for the whole replay.
     """
+    from sensorlake.sources import archives
+
+    entries = materialize(archives.archive_entries(listing), "entries")
     results = []
     for seq in run_seqs:
         r = planning.request_from_table(ingest_runs, ledger.read(), seq)
         seen = listing
         if r.started_micros is not None:
             seen = listing.where(F.unix_micros("modified") <= F.lit(r.started_micros))
-        results.append((seq, incremental_ingest(
-            spark, seen, plants, event_windows, ingest_runs, store, ledger, r
-        )))
+        result = incremental_ingest(
+            spark, seen, plants, event_windows, ingest_runs, store, ledger, r, entries
+        )
+        log.info("replayed run %s", seq)
+        results.append((seq, result))
     return results
 
 

@@ -159,40 +159,51 @@ class FileTables:
     raw_lines: DataFrame
     lines: DataFrame
     records: DataFrame
-    headers: DataFrame  # one row per file: ids, names, units, width, n_records
+    headers: DataFrame  # readable files: ids, names, units, width, n_records
     rejected: DataFrame  # (source_file, source_zip, reason)
+    info: DataFrame  # one row per pending file: header arrays, counts and reason (null if readable)
 
 
 def file_tables(listing: DataFrame, pending: DataFrame, encoding: str) -> FileTables:
     # Decoded lines feed records, rejections and empty-file checks: decode once.
-    raw = materialize(decode(listing, pending, encoding))
+    raw = decode(listing, pending, encoding)
+    if not pending.isEmpty():
+        raw = materialize(raw, "lines")
     lines = clean_lines(raw)
     recs = records(lines)
-    headers = recs.groupBy(*FILE).agg(
+    per_file = recs.groupBy(*FILE).agg(
         F.max(F.when(F.col("rec_no") == 1, F.col("cells"))).alias("ids"),
         F.max(F.when(F.col("rec_no") == 2, F.col("cells"))).alias("names"),
         F.max(F.when(F.col("rec_no") == 3, F.col("cells"))).alias("units"),
         F.count(F.lit(1)).alias("n_records"),
         F.max(F.when(F.col("rec_no") > 3, F.size("cells"))).alias("_widest_data"),
     )
-    headers = headers.withColumn(
+    per_file = per_file.withColumn(
         "width", F.greatest(F.size("ids"), F.size("names"), F.size("units"))
-    )
-    header_bad = headers.where(F.col("n_records") < 3).select(*FILE, F.lit("header").alias("reason"))
-    too_long = headers.where(
-        (F.col("n_records") >= 3) & (F.col("_widest_data") > F.col("width"))
-    ).select(*FILE, F.lit("row_too_long").alias("reason"))
-    # Decoded files without a single non-blank line have fewer than three records too.
-    empty = (
-        raw.where(F.col("error").isNull())
-        .select(*FILE)
+    ).withColumn("_zip", zip_key()).drop("source_zip")
+    failed = (
+        raw.where(F.col("error").isNotNull())
+        .select("source_file", zip_key().alias("_zip"))
         .distinct()
-        .withColumn("_zip", zip_key())
-        .join(lines.select("source_file", zip_key().alias("_zip")).distinct(), ["source_file", "_zip"], "left_anti")
-        .select(*FILE, F.lit("header").alias("reason"))
+        .withColumn("_decode_failed", F.lit(True))
+    )
+    files = pending.select(*FILE).distinct().withColumn("_zip", zip_key())
+    reason = (
+        F.when(F.col("_decode_failed"), "decode")
+        .when(F.col("n_records").isNull() | (F.col("n_records") < 3), "header")
+        .when(F.col("_widest_data") > F.col("width"), "row_too_long")
     )
-    rejected = decode_errors(raw).unionByName(header_bad).unionByName(too_long).unionByName(empty)
-    return FileTables(raw, lines, recs, headers.where(F.col("n_records") >= 3), rejected)
+    # One small row per file, fixed once: every later step reads it cheaply.
+    info = materialize(
+        files.join(failed, ["source_file", "_zip"], "left")
+        .join(per_file, ["source_file", "_zip"], "left")
+        .withColumn("reason", reason)
+        .drop("_zip", "_decode_failed"),
+        "file-info",
+    )
+    rejected = info.where(F.col("reason").isNotNull()).select(*FILE, "reason")
+    headers = info.where(F.col("reason").isNull())
+    return FileTables(raw, lines, recs, headers, rejected, info)
 
 
 def readable(tables: FileTables, frame: DataFrame) -> DataFrame:
@@ -211,7 +222,7 @@ def decoded_lines(tables: FileTables) -> DataFrame:
 
 def header_table(tables: FileTables) -> DataFrame:
     """One row per readable file and position 0..W-1: untrimmed id, name and unit."""
-    h = readable(tables, tables.headers)
+    h = tables.headers
     pos = F.posexplode(F.sequence(F.lit(0), F.col("width") - 1))
     exploded = h.select(*FILE, "ids", "names", "units", pos.alias("pos", "_p"))
 
@@ -256,7 +267,8 @@ def header_text_strip(tables: FileTables) -> DataFrame:
 def data_cells(tables: FileTables) -> DataFrame:
     """Data records of readable files, as wide as the header, NA tokens null."""
     widths = tables.headers.select(*FILE, "width")
-    recs = readable(tables, tables.records.where(F.col("rec_no") > 3))
+    # Joining with the readable files' widths also drops rejected files.
+    recs = tables.records.where(F.col("rec_no") > 3)
     joined = recs.withColumn("_zip", zip_key()).join(
         widths.withColumn("_zip", zip_key()).drop("source_zip"), ["source_file", "_zip"]
     )
@@ -321,15 +333,19 @@ def wide_to_long(cells: DataFrame, kept: DataFrame, pending: DataFrame) -> DataF
     )
 
 
-def first_file_wins(long_rows: DataFrame, kept: DataFrame, cells: DataFrame, pending: DataFrame) -> DataFrame:
+def files_with_data(tables: FileTables) -> DataFrame:
+    """Readable files with at least one data record (from the per-file table)."""
+    return tables.headers.where(F.col("n_records") > 3).select(*FILE)
+
+
+def first_file_wins(long_rows: DataFrame, kept: DataFrame, with_data: DataFrame, pending: DataFrame) -> DataFrame:
     """Per set, every parameter id keeps only the rows of the first file that claims it.
 
     A file claims the ids of its kept columns if it has at least one data
-    record. Files are ordered loose first, then by source_file, source_zip.
+    record (``with_data``). Files are ordered loose first, then by source_file, source_zip.
     Claims are tiny (files x columns), so only they are ranked; the long rows
     are filtered by a join on (file, parameter_id).
     """
-    with_data = cells.select(*FILE).distinct()
     claimants = (
         pending.select(*FILE, "prefix")
         .withColumn("_zip", zip_key())

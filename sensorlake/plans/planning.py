@@ -70,21 +70,35 @@ def request_from_table(
     )
 
 
+EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event", T.StringType()),
+        T.StructField("event_ord", T.IntegerType()),
+        T.StructField("event_start", T.TimestampNTZType()),
+        T.StructField("event_end", T.TimestampNTZType()),
+    ]
+)
+
+
 def run_events(spark: SparkSession, event_windows: DataFrame, r: IngestRequest) -> DataFrame:
-    """The request's events found in event_windows, with 0-based list position (first wins)."""
+    """The request's events found in event_windows, with 0-based list position (first wins).
+
+    A request lists a handful of names, so their windows are fetched to the
+    driver (at most one row per listed name) and returned as a local frame.
+    """
     first_pos: dict[str, int] = {}
     for pos, name in enumerate(r.events):
         first_pos.setdefault(name, pos)
-    listed = spark.createDataFrame(
-        list(first_pos.items()),
-        T.StructType([T.StructField("event", T.StringType()), T.StructField("event_ord", T.IntegerType())]),
-    )
-    return listed.join(event_windows.select("event", "start_time", "end_time"), "event").select(
-        "event",
-        "event_ord",
-        F.col("start_time").alias("event_start"),
-        F.col("end_time").alias("event_end"),
+    if not first_pos:
+        return spark.createDataFrame([], EVENTS_SCHEMA)
+    found = (
+        event_windows.where(F.col("event").isin(list(first_pos)))
+        .select("event", "start_time", "end_time")
+        .dropDuplicates(["event"])
+        .collect()
     )
+    rows = [(w["event"], first_pos[w["event"]], w["start_time"], w["end_time"]) for w in found]
+    return spark.createDataFrame(sorted(rows, key=lambda x: x[1]), EVENTS_SCHEMA)
 
 
 @dataclass
@@ -107,13 +121,17 @@ def plan_request(
     event_windows: DataFrame,
     ledger_marks: DataFrame,
     r: IngestRequest,
+    entries: DataFrame | None = None,
 ) -> Plan:
     # Discovery opens archives; fix its small result once for all later steps.
     files = materialize(
-        discovery.with_spans(discovery.discover(listing, r.folder, r.name_patterns), plants)
+        discovery.with_spans(discovery.discover(listing, r.folder, r.name_patterns, entries), plants),
+        "discovered",
+    )
+    events = run_events(spark, event_windows, r)
+    overlap = overlap_join(
+        files, events, ("start_time", "end_time"), ("event_start", "event_end"), known_rows=len(r.events)
     )
-    events = materialize(run_events(spark, event_windows, r))
-    overlap = overlap_join(files, events, ("start_time", "end_time"), ("event_start", "event_end"))
     state = current_state(ledger_marks)
     covered = state.select(
         F.col("source_file").alias("_l_file"),
