@@ -18,17 +18,46 @@ from sensorlake.functions.text import text_to_number
 READINGS_KEY = ["plant_code", "machine_code"]
 
 
+def repeated_groups(readings: DataFrame, keys: list[str], min_rows: int = 2):
+    """Groups of ``keys`` with at least ``min_rows`` rows, and the rows of those groups.
+
+    Almost every group holds one row, so counting first (a plain partial
+    aggregation) and computing distinct counts only over the rows of repeated
+    groups avoids expanding the whole store for each distinct aggregate.
+    Keys compare null-safe, as in GROUP BY.
+    """
+    groups = (
+        readings.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") >= min_rows)
+    )
+    probe = groups.select(*[F.col(k).alias("_g_" + k) for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_g_" + k))
+        cond = c if cond is None else cond & c
+    rows = readings.join(probe, cond, "left_semi")
+    return groups, rows
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    r = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_r_" + k))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*["_r_" + k for k in keys])
+
+
 def pivot_conflicts(readings: DataFrame) -> DataFrame:
     """(plant, machine, timestamp, name) held by two or more rows; they make a pivot fail."""
-    return (
-        readings.groupBy("plant_code", "machine_code", "timestamp", "parameter_name")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("parameter_id").alias("n_ids"),
-            F.countDistinct("source_file").alias("n_files"),
-        )
-        .where(F.col("n_rows") >= 2)
+    keys = ["plant_code", "machine_code", "timestamp", "parameter_name"]
+    groups, rows = repeated_groups(readings, keys)
+    stats = rows.groupBy(*keys).agg(
+        F.countDistinct("parameter_id").alias("n_ids"),
+        F.countDistinct("source_file").alias("n_files"),
     )
+    return _join_null_safe(groups, stats, keys).select(*keys, "n_rows", "n_ids", "n_files")
 
 
 PIVOT_CONFLICTS_SQL = """
@@ -111,10 +140,12 @@ HAVING count(*) > 1
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """(file, timestamp, id) stored with several distinct values, null counting as one."""
+    keys = ["source_file", "timestamp", "parameter_id"]
     has_null = F.max(F.col("value").isNull())
+    # Two distinct values need two rows: only repeated groups are examined.
+    _, rows = repeated_groups(readings.where(F.col("timestamp").isNotNull()), keys)
     return (
-        readings.where(F.col("timestamp").isNotNull())
-        .groupBy("source_file", "timestamp", "parameter_id")
+        rows.groupBy(*keys)
         .agg(
             (F.countDistinct("value") + F.when(has_null, 1).otherwise(0)).alias("n_values"),
             F.array_sort(F.collect_set("value")).alias("vals"),
