@@ -439,8 +439,11 @@ def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     from sensorlake.plans import ingest
     from sensorlake.session import work_dir
 
+    from sensorlake.plans import planning
+
     store, ledger = _store(spark, folder, work_dir(spark, "replay"))
-    seqs = ingest.runs_after_ledger(_t(spark, folder, "ingest_runs"), ledger.read())
+    last = ledger.read().agg(F.max("run_seq")).collect()[0][0]
+    requests = planning.requests_after(_t(spark, folder, "ingest_runs"), last)
     results = ingest.replay_runs(
         spark,
         _listing(spark, folder),
@@ -449,7 +452,7 @@ def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "ingest_runs"),
         store,
         ledger,
-        seqs,
+        requests,
     )
     out = None
     for seq, result in results:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.names import base_name, parse_logger_name
 from sensorlake.functions.text import local_wall_clock
 from sensorlake.sources import archives
-from sensorlake.sources.listing import has_suffix, matches_any, under_folder
+from sensorlake.sources.listing import ancestor_folders, has_suffix, matches_any, under_folder
 
 TWO_HOURS = "INTERVAL 2 HOURS"
 
@@ -117,6 +117,51 @@ def discover(
     return files.where(F.col("start_time").isNotNull()).drop("_matched")
 
 
+def discover_runs(listing: DataFrame, entries: DataFrame, runs: DataFrame) -> DataFrame:
+    """``discover`` for many requests in one plan, tagged with run_seq.
+
+    ``runs`` holds run_seq, folder, name_patterns and started_micros (the
+    request's start; a run sees listing rows modified at or before it).
+    Requests meet the listing through an equi-join on the folders each path
+    lies under, so no request is compared with every path.
+    """
+    paths = listing.select(
+        "path", "modified", F.explode(ancestor_folders(F.col("path"))).alias("folder")
+    )
+    seen = paths.join(runs, "folder").where(
+        F.col("started_micros").isNull() | (F.unix_micros("modified") <= F.col("started_micros"))
+    )
+
+    def any_pattern(text):
+        return F.exists("name_patterns", lambda p: text.contains(p))
+
+    loose = seen.where(has_suffix(F.col("path"), ".csv") & any_pattern(base_name("path"))).select(
+        "run_seq",
+        F.col("path").alias("source_file"),
+        F.lit(None).cast("string").alias("source_zip"),
+        F.lit(None).cast("string").alias("internal_path"),
+        base_name("path").alias("file_name"),
+        "modified",
+    )
+    zips = seen.where(has_suffix(F.col("path"), ".zip")).select(
+        "run_seq", "name_patterns", F.col("path").alias("source_zip")
+    )
+    members = (
+        zips.join(archives.zip_members(entries), "source_zip")
+        .where(any_pattern(F.col("internal_path")))
+        .select(
+            "run_seq",
+            F.col("internal_path").alias("source_file"),
+            "source_zip",
+            "internal_path",
+            base_name("internal_path").alias("file_name"),
+            F.lit(None).cast("timestamp").alias("modified"),
+        )
+    )
+    files = with_name_fields(loose.unionByName(members))
+    return files.where(F.col("start_time").isNotNull()).drop("_matched")
+
+
 def with_spans(files: DataFrame, plants: DataFrame) -> DataFrame:
     """Add ``end_time``: start + 2 h, cut at the file's mtime read in its plant's zone.
 

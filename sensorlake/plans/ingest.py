@@ -20,7 +20,7 @@ from sensorlake import schemas
 from sensorlake.functions.names import base_name, prefix_of
 from sensorlake.operators.intervals import overlap_join
 from sensorlake.operators.ledger import current_state
-from sensorlake.plans import logs, planning
+from sensorlake.plans import discovery, logs, planning
 from sensorlake.plans.planning import IngestRequest, Plan
 from sensorlake.plans.store import Ledger, Store, new_rows
 from sensorlake.session import materialize
@@ -50,8 +50,12 @@ def build_batch(
     ledger_marks: DataFrame,
     r: IngestRequest,
     entries: DataFrame | None = None,
+    discovered: DataFrame | None = None,
+    windows: dict | None = None,
 ) -> Batch:
-    plan = planning.plan_request(spark, listing, plants, event_windows, ledger_marks, r, entries)
+    plan = planning.plan_request(
+        spark, listing, plants, event_windows, ledger_marks, r, entries, discovered, windows
+    )
     pending = plan.pending
     tables = logs.file_tables(listing, pending, r.encoding)
     cells = logs.data_cells(tables)
@@ -158,13 +162,23 @@ def incremental_ingest(
     ledger: Ledger,
     r: IngestRequest,
     entries: DataFrame | None = None,
+    discovered: DataFrame | None = None,
+    windows: dict | None = None,
+    problems: list | None = None,
 ) -> IngestResult:
-    """Run one request against ``store`` and ``ledger``; returns what it wrote."""
-    found = request_problems(spark, event_windows, listing, r)
+    """Run one request against ``store`` and ``ledger``; returns what it wrote.
+
+    The optional arguments carry work done once for many requests (see
+    ``replay_runs``): archive entries, discovered files, event windows and
+    the request check.
+    """
+    found = problems if problems is not None else request_problems(spark, event_windows, listing, r)
     for seq, problem, detail in found:
         log.warning("ingest request %s: %s %s", seq, problem, detail or "")
     problems = spark.createDataFrame(found, "run_seq long, problem string, detail string")
-    batch = build_batch(spark, listing, plants, event_windows, ledger.read(), r, entries)
+    batch = build_batch(
+        spark, listing, plants, event_windows, ledger.read(), r, entries, discovered, windows
+    )
     if batch.plan.pending.isEmpty():
         # Nothing to read: no store rows, no marks, nothing to write.
         empty = spark.createDataFrame([], schemas.READINGS)
@@ -216,27 +230,43 @@ def replay_runs(
     ingest_runs: DataFrame,
     store: Store,
     ledger: Ledger,
-    run_seqs: list[int],
+    requests: list[IngestRequest],
 ) -> list[tuple[int, IngestResult]]:
     """Run requests in order, each on the store and ledger the previous one left.
 
-    Each run sees only listing rows modified at or before its start. Archive
-    directories are listed once for the whole replay.
+    Each run sees only listing rows modified at or before its start. What does
+    not depend on the ledger is computed once for all runs: archive
+    directories, every run's discovered files (one join of runs and listing),
+    the listed event windows and the request checks.
     """
     from sensorlake.sources import archives
 
+    if not requests:
+        return []
+    seqs = [r.run_seq for r in requests]
+    runs = spark.createDataFrame(
+        [(r.run_seq, r.folder, r.name_patterns, r.started_micros) for r in requests],
+        "run_seq long, folder string, name_patterns array<string>, started_micros long",
+    )
     entries = materialize(archives.archive_entries(listing), "entries")
+    discovered = materialize(discovery.discover_runs(listing, entries, runs), "discovered-runs")
+    windows = planning.listed_windows(event_windows, requests)
+    checks = planning.ingest_request_check(
+        ingest_runs.where(F.col("run_seq").isin(seqs)), event_windows, listing
+    ).collect()
     results = []
-    for seq in run_seqs:
-        r = planning.request_from_table(ingest_runs, ledger.read(), seq)
+    for r in requests:
+        found = [(c["run_seq"], c["problem"], c["detail"]) for c in checks if c["run_seq"] == r.run_seq]
         seen = listing
         if r.started_micros is not None:
             seen = listing.where(F.unix_micros("modified") <= F.lit(r.started_micros))
+        mine = discovered.where(F.col("run_seq") == F.lit(r.run_seq)).drop("run_seq")
         result = incremental_ingest(
-            spark, seen, plants, event_windows, ingest_runs, store, ledger, r, entries
+            spark, seen, plants, event_windows, ingest_runs, store, ledger, r,
+            entries=entries, discovered=mine, windows=windows, problems=found,
         )
-        log.info("replayed run %s", seq)
-        results.append((seq, result))
+        log.info("replayed run %s", r.run_seq)
+        results.append((r.run_seq, result))
     return results
 
 

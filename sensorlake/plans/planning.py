@@ -58,7 +58,11 @@ def request_from_table(
     )
     if not rows:
         raise ValueError(f"no ingest run {run_seq}")
-    r = rows[0]
+    return request_from_row(rows[0])
+
+
+def request_from_row(r) -> IngestRequest:
+    """An ingest_runs row (with ``_micros``, the start in epoch microseconds) as a request."""
     return IngestRequest(
         run_seq=int(r["run_seq"]),
         folder=r["folder"],
@@ -70,6 +74,25 @@ def request_from_table(
     )
 
 
+def requests_after(ingest_runs: DataFrame, last_run_seq: int | None) -> list[IngestRequest]:
+    """Every request with run_seq above ``last_run_seq``, ascending (request rows are small)."""
+    runs = ingest_runs if last_run_seq is None else ingest_runs.where(F.col("run_seq") > F.lit(last_run_seq))
+    rows = runs.withColumn("_micros", F.unix_micros("started_at")).orderBy("run_seq").collect()
+    return [request_from_row(r) for r in rows]
+
+
+def listed_windows(event_windows: DataFrame, requests: list[IngestRequest]) -> dict:
+    """Windows of every event name the requests list: name -> (start_time, end_time)."""
+    names = sorted({e for r in requests for e in r.events})
+    if not names:
+        return {}
+    found = event_windows.where(F.col("event").isin(names)).select("event", "start_time", "end_time")
+    out: dict = {}
+    for w in found.collect():
+        out.setdefault(w["event"], (w["start_time"], w["end_time"]))
+    return out
+
+
 EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event", T.StringType()),
@@ -80,7 +103,9 @@ EVENTS_SCHEMA = T.StructType(
 )
 
 
-def run_events(spark: SparkSession, event_windows: DataFrame, r: IngestRequest) -> DataFrame:
+def run_events(
+    spark: SparkSession, event_windows: DataFrame, r: IngestRequest, windows: dict | None = None
+) -> DataFrame:
     """The request's events found in event_windows, with 0-based list position (first wins).
 
     A request lists a handful of names, so their windows are fetched to the
@@ -91,6 +116,9 @@ def run_events(spark: SparkSession, event_windows: DataFrame, r: IngestRequest)
         first_pos.setdefault(name, pos)
     if not first_pos:
         return spark.createDataFrame([], EVENTS_SCHEMA)
+    if windows is not None:
+        rows = [(n, p, *windows[n]) for n, p in first_pos.items() if n in windows]
+        return spark.createDataFrame(sorted(rows, key=lambda x: x[1]), EVENTS_SCHEMA)
     found = (
         event_windows.where(F.col("event").isin(list(first_pos)))
         .select("event", "start_time", "end_time")
@@ -122,13 +150,20 @@ def plan_request(
     ledger_marks: DataFrame,
     r: IngestRequest,
     entries: DataFrame | None = None,
+    discovered: DataFrame | None = None,
+    windows: dict | None = None,
 ) -> Plan:
-    # Discovery opens archives; fix its small result once for all later steps.
-    files = materialize(
-        discovery.with_spans(discovery.discover(listing, r.folder, r.name_patterns, entries), plants),
-        "discovered",
-    )
-    events = run_events(spark, event_windows, r)
+    """Plan one request. ``discovered`` may hold this request's discovered files
+    (from ``discovery.discover_runs``), ``windows`` its events' windows."""
+    if discovered is not None:
+        files = discovery.with_spans(discovered, plants)
+    else:
+        # Discovery opens archives; fix its small result once for all later steps.
+        files = materialize(
+            discovery.with_spans(discovery.discover(listing, r.folder, r.name_patterns, entries), plants),
+            "discovered",
+        )
+    events = run_events(spark, event_windows, r, windows)
     overlap = overlap_join(
         files, events, ("start_time", "end_time"), ("event_start", "event_end"), known_rows=len(r.events)
     )
