@@ -22,7 +22,7 @@ SQL_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Archives and log files travel as whole binary cells into Arrow batches;
     # keep batches small so one batch never holds many large files.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
 }
 
 
