@@ -10,14 +10,19 @@ and write to a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlake.plans import audits, events, extract
+from sensorlake.operators.pivot import unpivot_wide as unpivot
+from sensorlake.plans import audits, discovery, events, extract, ingest, logs, planning
+from sensorlake.plans.store import Ledger, Store
+from sensorlake.session import materialize, work_dir
+from sensorlake.sources import archives
 from sensorlake.sources.tables import table
 
 DEFAULT_EVENT = "vibration_survey"
 
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table(spark, folder, name)
 
 
@@ -25,72 +30,72 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def readings_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder, "readings")
+    return _table(spark, folder, "readings")
 
 
 def pivot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.pivot_conflicts(_t(spark, folder, "readings"))
+    return audits.pivot_conflicts(_table(spark, folder, "readings"))
 
 
 def machine_sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.machine_sensor_catalog(_t(spark, folder, "readings"))
+    return audits.machine_sensor_catalog(_table(spark, folder, "readings"))
 
 
 def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.catalog_conflicts(_t(spark, folder, "readings"))
+    return audits.catalog_conflicts(_table(spark, folder, "readings"))
 
 
 def store_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.store_duplicate_rows(_t(spark, folder, "readings"))
+    return audits.store_duplicate_rows(_table(spark, folder, "readings"))
 
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.conflicting_readings(_t(spark, folder, "readings"))
+    return audits.conflicting_readings(_table(spark, folder, "readings"))
 
 
 def out_of_span_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.out_of_span_readings(_t(spark, folder, "readings"))
+    return audits.out_of_span_readings(_table(spark, folder, "readings"))
 
 
 def orphan_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.orphan_loaded_files(_t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"))
+    return audits.orphan_loaded_files(_table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"))
 
 
 def value_to_number(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.value_to_number(_t(spark, folder, "readings"))
+    return audits.value_to_number(_table(spark, folder, "readings"))
 
 
 # --- ledger and events -------------------------------------------------------
 
 
 def ledger_current(spark: SparkSession, folder: str) -> DataFrame:
-    return events.ledger_current(_t(spark, folder, "ledger_marks"))
+    return events.ledger_current(_table(spark, folder, "ledger_marks"))
 
 
 def readings_by_event(spark: SparkSession, folder: str) -> DataFrame:
-    return events.readings_by_event(_t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"))
+    return events.readings_by_event(_table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"))
 
 
 def event_readings(spark: SparkSession, folder: str, event: str = DEFAULT_EVENT) -> DataFrame:
     return events.event_readings(
-        _t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"), event
+        _table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"), event
     )
 
 
 def event_window_readings(spark: SparkSession, folder: str, event: str = DEFAULT_EVENT) -> DataFrame:
     return events.event_window_readings(
-        _t(spark, folder, "readings"),
-        _t(spark, folder, "ledger_marks"),
-        _t(spark, folder, "event_windows"),
+        _table(spark, folder, "readings"),
+        _table(spark, folder, "ledger_marks"),
+        _table(spark, folder, "event_windows"),
         event,
     )
 
 
 def event_sensor_catalog(spark: SparkSession, folder: str, event: str = DEFAULT_EVENT) -> DataFrame:
     return events.event_sensor_catalog(
-        _t(spark, folder, "readings"),
-        _t(spark, folder, "ledger_marks"),
-        _t(spark, folder, "event_windows"),
+        _table(spark, folder, "readings"),
+        _table(spark, folder, "ledger_marks"),
+        _table(spark, folder, "event_windows"),
         event,
     )
 
@@ -98,26 +103,26 @@ def event_sensor_catalog(spark: SparkSession, folder: str, event: str = DEFAULT_
 # --- extract -------------------------------------------------------------------
 
 
-def _request(spark: SparkSession, folder: str, request_id: int | None):
-    return extract.request_from_table(_t(spark, folder, "extract_requests"), request_id)
+def extract_request(spark: SparkSession, folder: str, request_id: int | None):
+    return extract.request_from_table(_table(spark, folder, "extract_requests"), request_id)
 
 
 def filtered_readings(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
-    q = _request(spark, folder, request_id)
-    return extract.filtered_readings(_t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"), q)
+    q = extract_request(spark, folder, request_id)
+    return extract.filtered_readings(_table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"), q)
 
 
 def earliest_readings(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
-    q = _request(spark, folder, request_id)
-    return extract.earliest_readings(_t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"), q)
+    q = extract_request(spark, folder, request_id)
+    return extract.earliest_readings(_table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"), q)
 
 
 def wide_extract_result(
     spark: SparkSession, folder: str, request_id: int | None = None, on_duplicate: str = "fail"
 ) -> extract.WideExtract:
-    q = _request(spark, folder, request_id)
+    q = extract_request(spark, folder, request_id)
     return extract.wide_extract(
-        _t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"), q, on_duplicate
+        _table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"), q, on_duplicate
     )
 
 
@@ -130,198 +135,152 @@ def wide_extract_first(spark: SparkSession, folder: str, request_id: int | None
 
 
 def sensor_catalog(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
-    q = _request(spark, folder, request_id)
-    return extract.sensor_catalog(_t(spark, folder, "readings"), _t(spark, folder, "ledger_marks"), q)
+    q = extract_request(spark, folder, request_id)
+    return extract.sensor_catalog(_table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"), q)
 
 
 def unpivot_wide(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
-    from sensorlake.operators.pivot import unpivot_wide as unpivot
-
     return unpivot(wide_extract_first(spark, folder, request_id))
 
 
 def batch_extract(spark: SparkSession, folder: str) -> DataFrame:
     return extract.batch_extract(
-        _t(spark, folder, "readings"),
-        _t(spark, folder, "ledger_marks"),
-        _t(spark, folder, "extract_requests"),
+        _table(spark, folder, "readings"),
+        _table(spark, folder, "ledger_marks"),
+        _table(spark, folder, "extract_requests"),
     )
 
 
 def extract_request_check(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extract_request_check(
-        _t(spark, folder, "readings"),
-        _t(spark, folder, "ledger_marks"),
-        _t(spark, folder, "extract_requests"),
+        _table(spark, folder, "readings"),
+        _table(spark, folder, "ledger_marks"),
+        _table(spark, folder, "extract_requests"),
     )
 
 
 # --- listing, names and archives -----------------------------------------------
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder, "log_files")
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "log_files")
 
 
 def zip_members(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.sources import archives
-
-    return archives.zip_members(archives.archive_entries(_listing(spark, folder)))
+    return archives.zip_members(archives.archive_entries(listing(spark, folder)))
 
 
 def corrupt_archives(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.sources import archives
-
-    return archives.corrupt_archives(archives.archive_entries(_listing(spark, folder)))
-
+    return archives.corrupt_archives(archives.archive_entries(listing(spark, folder)))
 
-def _names(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import discovery
-    from sensorlake.sources import archives
 
-    listing = _listing(spark, folder)
-    return discovery.candidate_names(listing, archives.archive_entries(listing))
+def logger_names(spark: SparkSession, folder: str) -> DataFrame:
+    listed = listing(spark, folder)
+    return discovery.candidate_names(listed, archives.archive_entries(listed))
 
 
 def filename_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import discovery
-
-    return discovery.filename_metadata(_names(spark, folder))
+    return discovery.filename_metadata(logger_names(spark, folder))
 
 
 def rejected_names(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import discovery
-
-    return discovery.rejected_names(_names(spark, folder))
+    return discovery.rejected_names(logger_names(spark, folder))
 
 
 def file_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import discovery
-
-    return discovery.file_coverage(_names(spark, folder), _t(spark, folder, "plants"))
+    return discovery.file_coverage(logger_names(spark, folder), _table(spark, folder, "plants"))
 
 
 def shared_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import planning
-    from sensorlake.sources import archives
-
-    return planning.shared_ledger_keys(archives.archive_entries(_listing(spark, folder)))
+    return planning.shared_ledger_keys(archives.archive_entries(listing(spark, folder)))
 
 
 def stale_ledger_entries(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import planning
-    from sensorlake.sources import archives
-
-    listing = _listing(spark, folder)
+    listed = listing(spark, folder)
     return planning.stale_ledger_entries(
-        _t(spark, folder, "ledger_marks"), listing, archives.archive_entries(listing)
+        _table(spark, folder, "ledger_marks"), listed, archives.archive_entries(listed)
     )
 
 
 def ingest_request_check(spark: SparkSession, folder: str) -> DataFrame:
-    from sensorlake.plans import planning
-
     return planning.ingest_request_check(
-        _t(spark, folder, "ingest_runs"), _t(spark, folder, "event_windows"), _listing(spark, folder)
+        _table(spark, folder, "ingest_runs"), _table(spark, folder, "event_windows"), listing(spark, folder)
     )
 
 
 # --- planning one request --------------------------------------------------------
 
 
-def _run(spark: SparkSession, folder: str, run_seq: int | None):
-    from sensorlake.plans import planning
-
+def ingest_request(spark: SparkSession, folder: str, run_seq: int | None):
     return planning.request_from_table(
-        _t(spark, folder, "ingest_runs"), _t(spark, folder, "ledger_marks"), run_seq
+        _table(spark, folder, "ingest_runs"), _table(spark, folder, "ledger_marks"), run_seq
     )
 
 
-def _plan(spark: SparkSession, folder: str, run_seq: int | None):
-    from sensorlake.plans import planning
-
-    r = _run(spark, folder, run_seq)
+def ingest_plan(spark: SparkSession, folder: str, run_seq: int | None):
+    r = ingest_request(spark, folder, run_seq)
     return planning.plan_request(
         spark,
-        _listing(spark, folder),
-        _t(spark, folder, "plants"),
-        _t(spark, folder, "event_windows"),
-        _t(spark, folder, "ledger_marks"),
+        listing(spark, folder),
+        _table(spark, folder, "plants"),
+        _table(spark, folder, "event_windows"),
+        _table(spark, folder, "ledger_marks"),
         r,
     )
 
 
 def file_discovery(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import discovery
-
-    r = _run(spark, folder, run_seq)
-    files = discovery.discover(_listing(spark, folder), r.folder, r.name_patterns)
+    r = ingest_request(spark, folder, run_seq)
+    files = discovery.discover(listing(spark, folder), r.folder, r.name_patterns)
     return files.select("source_file", "source_zip", "internal_path", "file_name", "modified")
 
 
 def file_sets(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    return _plan(spark, folder, run_seq).sets
+    return ingest_plan(spark, folder, run_seq).sets
 
 
 def event_overlap(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import planning
-
-    return planning.event_overlap(_plan(spark, folder, run_seq))
+    return planning.event_overlap(ingest_plan(spark, folder, run_seq))
 
 
 def unprocessed_pairs(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import planning
-
-    return planning.unprocessed_pairs(_plan(spark, folder, run_seq))
+    return planning.unprocessed_pairs(ingest_plan(spark, folder, run_seq))
 
 
 def pending_files(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import planning
-
-    return planning.pending_files(_plan(spark, folder, run_seq))
+    return planning.pending_files(ingest_plan(spark, folder, run_seq))
 
 
 def pending_by_event(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import planning
-
-    return planning.pending_by_event(_plan(spark, folder, run_seq))
+    return planning.pending_by_event(ingest_plan(spark, folder, run_seq))
 
 
 def reread_pairs(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import planning
-
-    return planning.reread_pairs(_plan(spark, folder, run_seq))
+    return planning.reread_pairs(ingest_plan(spark, folder, run_seq))
 
 
 # --- reading the pending files -------------------------------------------------------
 
 
-def _batch(spark: SparkSession, folder: str, run_seq: int | None):
-    from sensorlake.plans import ingest
-
-    r = _run(spark, folder, run_seq)
+def ingest_batch(spark: SparkSession, folder: str, run_seq: int | None):
+    r = ingest_request(spark, folder, run_seq)
     return ingest.build_batch(
         spark,
-        _listing(spark, folder),
-        _t(spark, folder, "plants"),
-        _t(spark, folder, "event_windows"),
-        _t(spark, folder, "ledger_marks"),
+        listing(spark, folder),
+        _table(spark, folder, "plants"),
+        _table(spark, folder, "event_windows"),
+        _table(spark, folder, "ledger_marks"),
         r,
     )
 
 
 def decoded_lines(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
-    return logs.decoded_lines(_batch(spark, folder, run_seq).tables)
+    return logs.decoded_lines(ingest_batch(spark, folder, run_seq).tables)
 
 
 def rejected_files(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
     # One reason per file: the first that applies (decode, header, row_too_long).
-    rejected = _batch(spark, folder, run_seq).rejected
-    from pyspark.sql import functions as F
+    rejected = ingest_batch(spark, folder, run_seq).rejected
 
     rank = F.when(F.col("reason") == "decode", 0).when(F.col("reason") == "header", 1).otherwise(2)
     return (
@@ -333,53 +292,41 @@ def rejected_files(spark: SparkSession, folder: str, run_seq: int | None = None)
 
 
 def header_table(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
-    return logs.header_table(_batch(spark, folder, run_seq).tables)
+    return logs.header_table(ingest_batch(spark, folder, run_seq).tables)
 
 
 def header_cleanup(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    return _batch(spark, folder, run_seq).kept
+    return ingest_batch(spark, folder, run_seq).kept
 
 
 def header_text_strip(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
-    return logs.header_text_strip(_batch(spark, folder, run_seq).tables)
+    return logs.header_text_strip(ingest_batch(spark, folder, run_seq).tables)
 
 
 def data_cells(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    return _batch(spark, folder, run_seq).cells
+    return ingest_batch(spark, folder, run_seq).cells
 
 
 def time_text_parse(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
-    return logs.time_text_parse(_batch(spark, folder, run_seq).cells)
+    return logs.time_text_parse(ingest_batch(spark, folder, run_seq).cells)
 
 
 def wide_to_long(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
-    return logs.batch_columns(_batch(spark, folder, run_seq).long_rows)
+    return logs.batch_columns(ingest_batch(spark, folder, run_seq).long_rows)
 
 
 def first_file_wins(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import logs
-
-    return logs.batch_columns(_batch(spark, folder, run_seq).rows)
+    return logs.batch_columns(ingest_batch(spark, folder, run_seq).rows)
 
 
 def ledger_new_marks(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    return _batch(spark, folder, run_seq).marks
+    return ingest_batch(spark, folder, run_seq).marks
 
 
 # --- jobs that write -------------------------------------------------------------------
 
 
-def _store(spark: SparkSession, folder: str, work: str):
-    from sensorlake.plans.store import Ledger, Store
-
+def store_and_ledger(spark: SparkSession, folder: str, work: str):
     base = folder.rstrip("/")
     store = Store(spark, (f"{base}/readings.parquet",), f"{work}/readings")
     ledger = Ledger(spark, (f"{base}/ledger_marks.parquet",), f"{work}/ledger_marks")
@@ -393,18 +340,15 @@ def run_ingest(spark: SparkSession, folder: str, run_seq: int | None = None, wor
     and ledger; new rows and marks are appended under ``work`` (by default a
     fresh folder under the session's checkpoint folder).
     """
-    from sensorlake.plans import ingest
-    from sensorlake.session import work_dir
-
     work = work or work_dir(spark, "ingest")
-    store, ledger = _store(spark, folder, work)
-    r = _run(spark, folder, run_seq)
+    store, ledger = store_and_ledger(spark, folder, work)
+    r = ingest_request(spark, folder, run_seq)
     return ingest.incremental_ingest(
         spark,
-        _listing(spark, folder),
-        _t(spark, folder, "plants"),
-        _t(spark, folder, "event_windows"),
-        _t(spark, folder, "ingest_runs"),
+        listing(spark, folder),
+        _table(spark, folder, "plants"),
+        _table(spark, folder, "event_windows"),
+        _table(spark, folder, "ingest_runs"),
         store,
         ledger,
         r,
@@ -416,40 +360,28 @@ def incremental_ingest(spark: SparkSession, folder: str, run_seq: int | None = N
 
 
 def ingest_counts(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import ingest
-
     return ingest.ingest_counts(run_ingest(spark, folder, run_seq))
 
 
 def ledger_upsert(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    from sensorlake.plans import ingest
-    from sensorlake.session import work_dir
-
-    from sensorlake.session import materialize
-
-    marks = materialize(_batch(spark, folder, run_seq).marks, "marks")
-    _, ledger = _store(spark, folder, work_dir(spark, "ledger"))
+    marks = materialize(ingest_batch(spark, folder, run_seq).marks, "marks")
+    _, ledger = store_and_ledger(spark, folder, work_dir(spark, "ledger"))
     return ingest.ledger_upsert(ledger, marks)
 
 
 def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every request after the ledger's last run, in order; rows tagged by run."""
-    from pyspark.sql import functions as F
-
-    from sensorlake.plans import ingest
-    from sensorlake.session import work_dir
 
-    from sensorlake.plans import planning
 
-    store, ledger = _store(spark, folder, work_dir(spark, "replay"))
+    store, ledger = store_and_ledger(spark, folder, work_dir(spark, "replay"))
     last = ledger.read().agg(F.max("run_seq")).collect()[0][0]
-    requests = planning.requests_after(_t(spark, folder, "ingest_runs"), last)
+    requests = planning.requests_after(_table(spark, folder, "ingest_runs"), last)
     results = ingest.replay_runs(
         spark,
-        _listing(spark, folder),
-        _t(spark, folder, "plants"),
-        _t(spark, folder, "event_windows"),
-        _t(spark, folder, "ingest_runs"),
+        listing(spark, folder),
+        _table(spark, folder, "plants"),
+        _table(spark, folder, "event_windows"),
+        _table(spark, folder, "ingest_runs"),
         store,
         ledger,
         requests,
