@@ -376,7 +376,7 @@ def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     store, ledger = store_and_ledger(spark, folder, work_dir(spark, "replay"))
     last = ledger.read().agg(F.max("run_seq")).collect()[0][0]
     requests = planning.requests_after(_table(spark, folder, "ingest_runs"), last)
-    results = ingest.replay_runs(
+    replay = ingest.replay_runs(
         spark,
         listing(spark, folder),
         _table(spark, folder, "plants"),
@@ -387,7 +387,7 @@ def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
         requests,
     )
     out = None
-    for seq, result in results:
+    for seq, result in replay.results:
         rows = result.appended.withColumn("appended_by", F.lit(seq).cast("long"))
         out = rows if out is None else out.unionByName(rows)
     if out is None:

@@ -11,6 +11,7 @@ check turns into no new rows, and writes the missing marks.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ from sensorlake.session import materialize
 
 log = logging.getLogger(__name__)
 
+# Independent request groups of a replay that run at the same time.
+MAX_PARALLEL_GROUPS = 8
+
 
 @dataclass
 class Batch:
@@ -196,6 +200,7 @@ def incremental_ingest(
     marks = materialize(batch.marks, "marks")
     store.append(appended)
     ledger.append(marks)
+    batch.tables.raw_lines.unpersist()
     return IngestResult(appended, marks, rejected, problems, batch)
 
 
@@ -222,6 +227,15 @@ def ledger_upsert(ledger: Ledger, marks: DataFrame) -> DataFrame:
     return current_state(ledger.read())
 
 
+@dataclass
+class Replay:
+    """Results of a replay in run order, and the store and ledger it left."""
+
+    results: list[tuple[int, IngestResult]]
+    store: Store
+    ledger: Ledger
+
+
 def replay_runs(
     spark: SparkSession,
     listing: DataFrame,
@@ -231,7 +245,7 @@ def replay_runs(
     store: Store,
     ledger: Ledger,
     requests: list[IngestRequest],
-) -> list[tuple[int, IngestResult]]:
+) -> Replay:
     """Run requests in order, each on the store and ledger the previous one left.
 
     Each run sees only listing rows modified at or before its start. What does
@@ -242,7 +256,7 @@ def replay_runs(
     from sensorlake.sources import archives
 
     if not requests:
-        return []
+        return Replay([], store, ledger)
     seqs = [r.run_seq for r in requests]
     runs = spark.createDataFrame(
         [(r.run_seq, r.folder, r.name_patterns, r.started_micros) for r in requests],
@@ -254,20 +268,65 @@ def replay_runs(
     checks = planning.ingest_request_check(
         ingest_runs.where(F.col("run_seq").isin(seqs)), event_windows, listing
     ).collect()
-    results = []
-    for r in requests:
-        found = [(c["run_seq"], c["problem"], c["detail"]) for c in checks if c["run_seq"] == r.run_seq]
-        seen = listing
-        if r.started_micros is not None:
-            seen = listing.where(F.unix_micros("modified") <= F.lit(r.started_micros))
-        mine = discovered.where(F.col("run_seq") == F.lit(r.run_seq)).drop("run_seq")
-        result = incremental_ingest(
-            spark, seen, plants, event_windows, ingest_runs, store, ledger, r,
-            entries=entries, discovered=mine, windows=windows, problems=found,
-        )
-        log.info("replayed run %s", r.run_seq)
-        results.append((r.run_seq, result))
-    return results
+    groups = independent_groups(requests, discovered)
+
+    def run_group(members: list[IngestRequest], g_store: Store, g_ledger: Ledger):
+        out = []
+        for r in members:
+            found = [(c["run_seq"], c["problem"], c["detail"]) for c in checks if c["run_seq"] == r.run_seq]
+            seen = listing
+            if r.started_micros is not None:
+                seen = listing.where(F.unix_micros("modified") <= F.lit(r.started_micros))
+            mine = discovered.where(F.col("run_seq") == F.lit(r.run_seq)).drop("run_seq")
+            result = incremental_ingest(
+                spark, seen, plants, event_windows, ingest_runs, g_store, g_ledger, r,
+                entries=entries, discovered=mine, windows=windows, problems=found,
+            )
+            log.info("replayed run %s", r.run_seq)
+            out.append((r.run_seq, result))
+        return out
+
+    if len(groups) == 1:
+        return Replay(run_group(groups[0], store, ledger), store, ledger)
+    # Independent folders run side by side, each appending to its own store and
+    # ledger location (one writer per location), read together afterwards.
+    work = []
+    for i, members in enumerate(groups):
+        g_store = Store(spark, store.snapshots, f"{store.append_to}-group{i}")
+        g_ledger = Ledger(spark, ledger.snapshots, f"{ledger.append_to}-group{i}")
+        work.append((members, g_store, g_ledger))
+    with ThreadPoolExecutor(max_workers=min(len(work), MAX_PARALLEL_GROUPS)) as pool:
+        done = list(pool.map(lambda w: run_group(*w), work))
+    results = sorted((pair for part in done for pair in part), key=lambda p: p[0])
+    final_store = Store(spark, store.snapshots + tuple(w[1].append_to for w in work), store.append_to)
+    final_ledger = Ledger(spark, ledger.snapshots + tuple(w[2].append_to for w in work), ledger.append_to)
+    return Replay(results, final_store, final_ledger)
+
+
+def independent_groups(requests: list[IngestRequest], discovered: DataFrame) -> list[list[IngestRequest]]:
+    """Split requests into groups that cannot affect each other, keeping run order in each.
+
+    Requests of different folders touch different loose files; they are
+    independent unless one folder lies inside another or an archive member
+    path (a ledger key shared by archives) is discovered under two folders.
+    Any such overlap puts every request into one sequential group.
+    """
+    folders = sorted({r.folder for r in requests})
+    nested = any(b.startswith(a + "/") for a in folders for b in folders if a != b)
+    by_run = {r.run_seq: r.folder for r in requests}
+    folder_of = F.create_map(*[x for seq, f in by_run.items() for x in (F.lit(seq), F.lit(f))])
+    shared = (
+        discovered.where(F.col("source_zip").isNotNull())
+        .select("source_file", folder_of[F.col("run_seq")].alias("_folder"))
+        .groupBy("source_file")
+        .agg(F.countDistinct("_folder").alias("_n"))
+        .where(F.col("_n") > 1)
+        .limit(1)
+        .count()
+    )
+    if nested or shared or len(folders) == 1:
+        return [list(requests)]
+    return [[r for r in requests if r.folder == f] for f in folders]
 
 
 def runs_after_ledger(ingest_runs: DataFrame, ledger_marks: DataFrame) -> list[int]:

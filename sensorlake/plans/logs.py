@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ from sensorlake.session import materialize
 from sensorlake.sources import decode as decoding
 
 FILE = ["source_file", "source_zip"]
+# Per-file key with a non-null archive part; every per-file step groups or
+# joins on it, and lines are hash-partitioned on source_file, a subset of it.
+BY_FILE = ["source_file", "_zip"]
 # Members of one archive are decoded in chunks of this many per task row.
 MEMBERS_PER_TASK = 64
 
@@ -97,7 +101,7 @@ def decode_errors(raw_lines: DataFrame) -> DataFrame:
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
     """Lines without trailing commas; lines then empty are dropped."""
     cleaned = raw_lines.where(F.col("error").isNull()).select(
-        *FILE, "line_no", F.regexp_replace("line", r",+\z", "").alias("line")
+        *FILE, zip_key().alias("_zip"), "line_no", F.regexp_replace("line", r",+\z", "").alias("line")
     )
     return cleaned.where(F.col("line") != "")
 
@@ -120,7 +124,7 @@ def records(lines: DataFrame) -> DataFrame:
     A line continues the previous record while the quotes before it are
     unbalanced. ``line_no`` is the record's first physical line.
     """
-    by_file = Window.partitionBy(*FILE).orderBy("line_no")
+    by_file = Window.partitionBy(*BY_FILE).orderBy("line_no")
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     before = F.coalesce(
         F.sum("_q").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -135,21 +139,24 @@ def records(lines: DataFrame) -> DataFrame:
             ),
         )
     )
-    single = marked.where(F.col("_starts") & (F.col("_q") % 2 == 0))
-    # Records spanning lines (rare): gather their lines in order and join them.
-    multi = (
-        marked.where(~(F.col("_starts") & (F.col("_q") % 2 == 0)))
-        .groupBy(*FILE, "_rec_line")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
+    # Gather each record's lines (almost always one) in order. Grouping by a
+    # superset of the file key keeps the lines' partitioning: no shuffle.
+    recs = (
+        marked.groupBy(*BY_FILE, "_rec_line")
+        .agg(
+            F.first("source_zip").alias("source_zip"),
+            F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+        )
         .select(
-            *FILE,
+            "source_file",
+            "source_zip",
+            "_zip",
             F.col("_rec_line").alias("line_no"),
             F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("line"),
         )
     )
-    recs = single.select(*FILE, "line_no", "line").unionByName(multi)
     numbered = recs.withColumn("rec_no", F.row_number().over(by_file))
-    return numbered.select(*FILE, "line_no", "rec_no", split_cells(F.col("line")).alias("cells"))
+    return numbered.select(*FILE, "_zip", "line_no", "rec_no", split_cells(F.col("line")).alias("cells"))
 
 
 @dataclass
@@ -165,13 +172,14 @@ class FileTables:
 
 
 def file_tables(listing: DataFrame, pending: DataFrame, encoding: str) -> FileTables:
-    # Decoded lines feed records, rejections and empty-file checks: decode once.
-    raw = decode(listing, pending, encoding)
+    # Decoded lines feed the per-file table and the records of the batch:
+    # decode once, partitioned by file, and keep them (recomputed if lost).
+    raw = decode(listing, pending, encoding).repartition("source_file")
     if not pending.isEmpty():
-        raw = materialize(raw, "lines")
+        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     lines = clean_lines(raw)
     recs = records(lines)
-    per_file = recs.groupBy(*FILE).agg(
+    per_file = recs.groupBy(*BY_FILE).agg(
         F.max(F.when(F.col("rec_no") == 1, F.col("cells"))).alias("ids"),
         F.max(F.when(F.col("rec_no") == 2, F.col("cells"))).alias("names"),
         F.max(F.when(F.col("rec_no") == 3, F.col("cells"))).alias("units"),
@@ -180,7 +188,7 @@ def file_tables(listing: DataFrame, pending: DataFrame, encoding: str) -> FileTa
     )
     per_file = per_file.withColumn(
         "width", F.greatest(F.size("ids"), F.size("names"), F.size("units"))
-    ).withColumn("_zip", zip_key()).drop("source_zip")
+    )
     failed = (
         raw.where(F.col("error").isNotNull())
         .select("source_file", zip_key().alias("_zip"))
@@ -269,9 +277,7 @@ def data_cells(tables: FileTables) -> DataFrame:
     widths = tables.headers.select(*FILE, "width")
     # Joining with the readable files' widths also drops rejected files.
     recs = tables.records.where(F.col("rec_no") > 3)
-    joined = recs.withColumn("_zip", zip_key()).join(
-        widths.withColumn("_zip", zip_key()).drop("source_zip"), ["source_file", "_zip"]
-    )
+    joined = recs.join(widths.withColumn("_zip", zip_key()).drop("source_zip"), BY_FILE)
     na = F.array(*[F.lit(t) for t in NA_TOKENS])
     cells = F.transform(
         F.sequence(F.lit(1), F.col("width")),

@@ -20,6 +20,10 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Per-file steps join on (source_file, archive) while lines are hash
+    # partitioned on source_file alone; let joins reuse that partitioning
+    # instead of shuffling the lines again. A file is bounded, so no skew.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Archives and log files travel as whole binary cells into Arrow batches;
     # keep batches small so one batch never holds many large files.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
