@@ -61,6 +61,10 @@ def orphan_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return audits.orphan_loaded_files(_table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"))
 
 
+def hourly_sensor_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.hourly_sensor_profile(_table(spark, folder, "readings"))
+
+
 def value_to_number(spark: SparkSession, folder: str) -> DataFrame:
     return audits.value_to_number(_table(spark, folder, "readings"))
 

@@ -215,6 +215,36 @@ def value_to_number(readings: DataFrame) -> DataFrame:
     return values.withColumn("number", text_to_number(F.col("value")))
 
 
+def hourly_sensor_profile(readings: DataFrame) -> DataFrame:
+    """Per machine, sensor and wall-clock hour: readings, numeric readings and value range.
+
+    ``n_numeric`` counts values that read as numbers (infinity included);
+    ``min_value``, ``max_value`` and ``mean_value`` cover the finite ones.
+    Rows without a timestamp belong to no hour and are left out.
+    """
+    number = text_to_number(F.col("value"))
+    finite = F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
+    hour = F.make_timestamp_ntz(
+        F.year("timestamp"), F.month("timestamp"), F.dayofmonth("timestamp"),
+        F.hour("timestamp"), F.lit(0), F.lit(0),
+    )
+    return (
+        readings.where(F.col("timestamp").isNotNull())
+        .select(
+            "plant_code", "machine_code", "parameter_name", "parameter_id", "unit",
+            hour.alias("hour"), number.alias("_n"), finite.alias("_f"),
+        )
+        .groupBy("plant_code", "machine_code", "parameter_name", "parameter_id", "unit", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count("_n").alias("n_numeric"),
+            F.min("_f").alias("min_value"),
+            F.max("_f").alias("max_value"),
+            F.avg("_f").alias("mean_value"),
+        )
+    )
+
+
 # Unicode White_Space characters, as an RE2 class for DuckDB.
 _WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
@@ -238,3 +268,19 @@ SELECT value,
        END AS number
 FROM d
 """
+
+
+HOURLY_SENSOR_PROFILE_SQL = VALUE_TO_NUMBER_SQL.replace(
+    "SELECT DISTINCT value FROM readings WHERE value IS NOT NULL",
+    "SELECT DISTINCT value FROM readings",
+).join(["WITH numbers AS (", ")"]) + """
+SELECT plant_code, machine_code, parameter_name, parameter_id, unit,
+       date_trunc('hour', "timestamp") AS hour,
+       count(*) AS n_readings, count(n.number) AS n_numeric,
+       min(CASE WHEN isfinite(n.number) THEN n.number END) AS min_value,
+       max(CASE WHEN isfinite(n.number) THEN n.number END) AS max_value,
+       avg(CASE WHEN isfinite(n.number) THEN n.number END) AS mean_value
+FROM readings r LEFT JOIN numbers n ON r.value = n.value
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""

@@ -93,6 +93,8 @@ def test_zipped_copy_gives_same_values(spark):
 
 
 def test_rejections(spark):
+    # Deliberately broken inputs, made up for the test: wrong encoding, a row
+    # longer than its header, too few header rows, an empty file, a truncated ZIP.
     sjis_only = "x,テスト\n".encode("shift_jis")
     too_long = ",A\n,a\n,u\n2024/11/21 00:00:00,1,2\n"
     two_headers = ",A\n,a\n"
