@@ -1,6 +1,5 @@
 """Listing a real folder: names, lengths and mtimes without reading contents; same results as a table."""
 
-import os
 
 from pyspark.sql import functions as F
 

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from sensorlake.plans import ingest, logs, planning
 from sensorlake.plans.extract import ExtractRequest, wide_extract
