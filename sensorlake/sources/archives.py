@@ -14,10 +14,19 @@ import zipfile
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.sources.listing import has_suffix
 
 ENTRY_SCHEMA = "source_zip string, internal_path string, member_size long, error string"
+ENTRY_STRUCT = T.StructType(
+    [
+        T.StructField("source_zip", T.StringType()),
+        T.StructField("internal_path", T.StringType()),
+        T.StructField("member_size", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
 
 
 def _list_archives(batches):
