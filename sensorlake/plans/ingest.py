@@ -25,6 +25,7 @@ from sensorlake.plans import discovery, logs, planning
 from sensorlake.plans.planning import IngestRequest, Plan
 from sensorlake.plans.store import Ledger, Store, new_rows
 from sensorlake.session import materialize
+from sensorlake.sources.listing import under_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,8 @@ def build_batch(
         spark, listing, plants, event_windows, ledger_marks, r, entries, discovered, windows
     )
     pending = plan.pending
-    tables = logs.file_tables(listing, pending, r.encoding)
+    # Pending files all lie under the request's folder: a prefix filter the scan can use.
+    tables = logs.file_tables(listing.where(under_folder(F.col("path"), r.folder)), pending, r.encoding)
     cells = logs.data_cells(tables)
     kept = logs.header_cleanup(tables)
     long_rows = logs.wide_to_long(cells, kept, pending)

@@ -13,10 +13,10 @@ Steps, each a DataFrame:
 7. ``first_file_wins``: per file set, each parameter id keeps the rows of the
    first readable file holding it.
 
-Lines are shuffled once, by file, for the per-file record numbering; every
-later per-file step (headers, cells, rejections, unpivot) keeps that
-partitioning, so no further shuffle of the readings happens before the store
-duplicate check.
+Decoded lines are hash-partitioned once, on source_file, and kept; record
+numbering, the per-file table, cells, the unpivot, first-file-wins and the
+store duplicate check all reuse that partitioning, so the batch is shuffled
+once before it is written.
 """
 
 from __future__ import annotations
@@ -49,8 +49,21 @@ def zip_key(col: str = "source_zip") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
+# Up to this many paths to read become a literal filter on the listing, so the
+# scan skips other files' bytes where it can; beyond it the join alone selects.
+PATH_FILTER_LIMIT = 10_000
+
+
 def blobs(listing: DataFrame, pending: DataFrame, encoding: str) -> DataFrame:
     """Rows to decode: a loose file's bytes, or an archive's bytes with a chunk of its members."""
+    needed = (
+        pending.select(F.coalesce(F.col("source_zip"), F.col("source_file")).alias("path"))
+        .distinct()
+        .limit(PATH_FILTER_LIMIT + 1)
+        .collect()
+    )
+    if len(needed) <= PATH_FILTER_LIMIT:
+        listing = listing.where(F.col("path").isin([r["path"] for r in needed]))
     content = listing.select("path", "content")
     loose = (
         pending.where(F.col("source_zip").isNull())
