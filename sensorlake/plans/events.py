@@ -116,3 +116,15 @@ def event_sensor_catalog(
         F.count(F.lit(1)).alias("n_readings"),
         F.count(text_to_number(F.col("value"))).alias("n_numeric"),
     )
+
+
+def event_sensor_catalog_sql() -> str:
+    """DuckDB statement of ``event_sensor_catalog`` for the default event."""
+    from sensorlake.plans.audits import VALUE_TO_NUMBER_SQL
+
+    return "WITH numbers AS (" + VALUE_TO_NUMBER_SQL + "), rows AS (" + EVENT_WINDOW_READINGS_SQL + """)
+SELECT plant_code, machine_code, parameter_name, parameter_id, unit,
+       count(*) AS n_readings, count(n.number) AS n_numeric
+FROM rows LEFT JOIN numbers n ON rows.value = n.value
+GROUP BY ALL
+"""
