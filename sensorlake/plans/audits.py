@@ -194,6 +194,27 @@ def out_of_span_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+OUT_OF_SPAN_READINGS_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT source_file,
+         regexp_extract(regexp_extract(source_file, '[^/]*$'), '^[A-Z]+#([0-9]{13,})_[^.]+', 1) AS digits
+  FROM readings
+), s AS (
+  SELECT source_file,
+         CASE WHEN digits <> '' AND CAST(substr(right(digits, 12), 11, 2) AS INTEGER) < 60
+              THEN try_strptime(right(digits, 12), '%d%m%y%H%M%S') END AS st
+  FROM f
+)
+SELECT r.*,
+       CASE WHEN s.st IS NULL THEN 'unparsed_name'
+            WHEN r."timestamp" IS NULL THEN 'null_time'
+            WHEN r."timestamp" < s.st THEN 'before_start'
+            WHEN r."timestamp" > s.st + INTERVAL 2 HOUR THEN 'after_end' END AS issue
+FROM readings r JOIN s USING (source_file)
+WHERE s.st IS NULL OR r."timestamp" IS NULL OR r."timestamp" < s.st OR r."timestamp" > s.st + INTERVAL 2 HOUR
+"""
+
+
 def orphan_loaded_files(readings: DataFrame, ledger_marks: DataFrame) -> DataFrame:
     """Files with stored readings and no ledger mark at all."""
     counts = readings.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))
