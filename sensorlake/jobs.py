@@ -283,16 +283,8 @@ def decoded_lines(spark: SparkSession, folder: str, run_seq: int | None = None)
 
 
 def rejected_files(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
-    # One reason per file: the first that applies (decode, header, row_too_long).
-    rejected = ingest_batch(spark, folder, run_seq).rejected
-
-    rank = F.when(F.col("reason") == "decode", 0).when(F.col("reason") == "header", 1).otherwise(2)
-    return (
-        rejected.withColumn("_zip", logs.zip_key())
-        .groupBy("source_file", "_zip")
-        .agg(F.min_by(F.struct("source_zip", "reason"), rank).alias("_r"))
-        .select("source_file", F.col("_r.source_zip").alias("source_zip"), F.col("_r.reason").alias("reason"))
-    )
+    # One row per file, with the first reason that applies (decode, header, row_too_long).
+    return ingest_batch(spark, folder, run_seq).rejected
 
 
 def header_table(spark: SparkSession, folder: str, run_seq: int | None = None) -> DataFrame:
@@ -375,8 +367,6 @@ def ledger_upsert(spark: SparkSession, folder: str, run_seq: int | None = None)
 
 def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every request after the ledger's last run, in order; rows tagged by run."""
-
-
     store, ledger = store_and_ledger(spark, folder, work_dir(spark, "replay"))
     last = ledger.read().agg(F.max("run_seq")).collect()[0][0]
     requests = planning.requests_after(_table(spark, folder, "ingest_runs"), last)
