@@ -149,3 +149,19 @@ def test_shift_jis_member(spark):
     b = _batch(spark, {f"{fx.ROOT}/a.zip": z}, r=_request(encoding="shift_jis"))
     rows = b.rows.collect()
     assert [(r.parameter_name, r.unit, r.value) for r in rows] == [("温度", "℃", "1.5")]
+
+
+def test_counts_and_ledger_after_ingest(spark, tmp_path):
+    files = {fx.COND_PATH: fx.COND.encode(), fx.VIB_PATH: fx.VIB.encode(),
+             f"{fx.ROOT}/AB#102211124000000_Cond.csv": b"not;a;logger\n"}
+    listing = fx.listing(spark, files)
+    store = Store(spark, (), str(tmp_path / "store"))
+    ledger = Ledger(spark, (), str(tmp_path / "ledger"))
+    args = (spark, listing, fx.plants(spark), fx.event_windows(spark), fx.ingest_runs(spark))
+    result = ingest.incremental_ingest(*args, store, ledger, _request(events=["startup", "later", "startup"]))
+    counts = {tuple(r) for r in ingest.ingest_counts(result).collect()}
+    assert counts == {("AB#101211124000000", 14, 11), ("AB#102211124000000", 0, 0)}
+    assert {(r.source_file, r.reason) for r in result.rejected.collect()} == {
+        (f"{fx.ROOT}/AB#102211124000000_Cond.csv", "header")}
+    state = {(r.source_file, r.event, r.start_time) for r in ingest.ledger_upsert(ledger, result.marks.limit(0)).collect()}
+    assert state == {(fx.COND_PATH, "startup", datetime(2024, 11, 21)), (fx.VIB_PATH, "startup", datetime(2024, 11, 21))}
