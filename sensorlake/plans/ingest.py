@@ -191,15 +191,18 @@ def incremental_ingest(
         no_marks = spark.createDataFrame([], schemas.LEDGER_MARKS)
         no_files = spark.createDataFrame([], "source_file string, source_zip string, reason string")
         return IngestResult(empty, no_marks, no_files, problems, batch)
-    rejected = materialize(batch.rejected, "rejected")
+    # Read from the per-file table, which is already staged.
+    rejected = batch.rejected
     for f in rejected.collect():
         log.warning("skipped file %s (archive %s): %s", f["source_file"], f["source_zip"], f["reason"])
-    # Both outputs derive from the tables about to be appended to: fix them first.
+    # The new rows are defined against the store about to be appended to: fix
+    # them first. The marks derive only from the staged pending list and
+    # per-file table, so they are the same before and after the ledger write.
     touched = batch.plan.pending.select(
         "plant_code", "machine_code", F.to_date("start_time").alias("file_date")
     )
     appended = materialize(new_rows(batch.rows, store.read(), touched), "appended")
-    marks = materialize(batch.marks, "marks")
+    marks = batch.marks
     store.append(appended)
     ledger.append(marks)
     batch.tables.raw_lines.unpersist()
