@@ -33,8 +33,10 @@ def parse_logger_name(name: Column) -> Column:
     ``start_time`` (null for an impossible date or time), ``sensor_type``,
     ``prefix``. Two-digit years 69-99 are 19yy, 00-68 are 20yy.
     """
-    matched = name.rlike(LOGGER_NAME)
+    # One regex evaluation decides the shape: the digit group is empty only
+    # when the name does not match.
     digits = F.regexp_extract(name, LOGGER_NAME, 2)
+    matched = digits != ""
     n = F.length(digits)
     stamp = F.substring(digits, -12, 12)
 
