@@ -82,3 +82,50 @@ def test_lines_and_cells_match_python(spark, data_root, scale):
             want_cells[(key, start)] = [None if c in NA_TOKENS else c for c in padded]
     got_cells = {((r.source_file, r.source_zip), r.line_no): r.cells for r in batch.cells.collect()}
     assert got_cells == want_cells
+
+
+def _kept_positions(header):
+    ids, names, units = (row + [""] * (len(max(header, key=len)) - len(row)) for row in header)
+    seen, kept = set(), []
+    for pos in range(1, len(ids)):
+        triple = (ids[pos], names[pos], units[pos])
+        if triple in seen:
+            continue
+        seen.add(triple)
+        name, unit = names[pos].strip(), units[pos].strip()
+        if name == "-" and unit == "-":
+            continue
+        kept.append((pos, ids[pos].strip(), name, unit))
+    return kept
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_first_file_wins_matches_python(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    batch, files = _python_files(spark, folder)
+    rejected = {(r.source_file, r.source_zip) for r in batch.rejected.collect()}
+    prefix = {(p.source_file, p.source_zip): p.prefix for p in batch.plan.pending.collect()}
+    by_set = {}
+    for key, lines in files.items():
+        if lines is None or key in rejected:
+            continue
+        recs = _records(lines)
+        by_set.setdefault(prefix[key], []).append((key, recs))
+    want = []
+    for _, members in by_set.items():
+        members.sort(key=lambda m: (m[0][1] is not None, m[0][0], m[0][1] or ""))
+        claimed = set()
+        for key, recs in members:
+            data = recs[3:]
+            kept = _kept_positions([c for _, c in recs[:3]])
+            if not data:
+                continue
+            mine = {pid for _, pid, _, _ in kept} - claimed
+            claimed |= mine
+            for _, cells in data:
+                for pos, pid, name, unit in kept:
+                    if pid in mine:
+                        value = cells[pos] if pos < len(cells) else None
+                        want.append((key[0], pid, name, unit, None if value in NA_TOKENS else value))
+    got = [(r.source_file, r.parameter_id, r.parameter_name, r.unit, r.value) for r in batch.rows.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
