@@ -274,10 +274,15 @@ def replay_runs(
         ingest_runs.where(F.col("run_seq").isin(seqs)), event_windows, listing
     ).collect()
     groups = independent_groups(requests, discovered)
+    active = runs_with_overlap(spark, discovered, plants, requests, windows)
 
     def run_group(members: list[IngestRequest], g_store: Store, g_ledger: Ledger):
         out = []
         for r in members:
+            if r.run_seq not in active:
+                # No discovered file overlaps any of its events: nothing can be pending.
+                out.append((r.run_seq, _empty_result(spark, r, checks)))
+                continue
             found = [(c["run_seq"], c["problem"], c["detail"]) for c in checks if c["run_seq"] == r.run_seq]
             seen = listing
             if r.started_micros is not None:
@@ -308,6 +313,45 @@ def replay_runs(
     return Replay(results, final_store, final_ledger)
 
 
+def runs_with_overlap(
+    spark: SparkSession, discovered: DataFrame, plants: DataFrame, requests: list[IngestRequest], windows: dict
+) -> set[int]:
+    """run_seq of the requests with at least one discovered file overlapping one of their events.
+
+    One join for all requests; the ledger plays no part, so a request outside
+    this set has nothing pending whatever earlier requests wrote.
+    """
+    rows = []
+    for r in requests:
+        for pos, name in enumerate(dict.fromkeys(r.events)):
+            if name in windows:
+                rows.append((r.run_seq, name, *windows[name]))
+    if not rows:
+        return set()
+    events = spark.createDataFrame(
+        rows, "_run long, event string, event_start timestamp_ntz, event_end timestamp_ntz"
+    )
+    files = discovery.with_spans(discovered, plants)
+    hits = files.join(
+        F.broadcast(events),
+        (F.col("run_seq") == F.col("_run"))
+        & (F.col("event_start") <= F.col("end_time"))
+        & (F.col("start_time") < F.col("event_end")),
+    )
+    return {row[0] for row in hits.select("run_seq").distinct().collect()}
+
+
+def _empty_result(spark: SparkSession, r: IngestRequest, checks) -> IngestResult:
+    found = [(c["run_seq"], c["problem"], c["detail"]) for c in checks if c["run_seq"] == r.run_seq]
+    return IngestResult(
+        spark.createDataFrame([], schemas.READINGS),
+        spark.createDataFrame([], schemas.LEDGER_MARKS),
+        spark.createDataFrame([], "source_file string, source_zip string, reason string"),
+        spark.createDataFrame(found, "run_seq long, problem string, detail string"),
+        None,
+    )
+
+
 def independent_groups(requests: list[IngestRequest], discovered: DataFrame) -> list[list[IngestRequest]]:
     """Split requests into groups that cannot affect each other, keeping run order in each.
 

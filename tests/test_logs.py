@@ -3,6 +3,7 @@
 from datetime import datetime
 
 
+from sensorlake import schemas
 from sensorlake.plans import ingest, logs, planning
 from sensorlake.plans.extract import ExtractRequest, wide_extract
 from sensorlake.plans.store import Ledger, Store
@@ -18,8 +19,6 @@ def _request(**kw):
 
 
 def _batch(spark, files, r=None, ledger_marks=None):
-    from sensorlake import schemas
-
     r = r or _request()
     listing = fx.listing(spark, files)
     marks = ledger_marks if ledger_marks is not None else spark.createDataFrame([], schemas.LEDGER_MARKS)
@@ -165,3 +164,37 @@ def test_counts_and_ledger_after_ingest(spark, tmp_path):
         (f"{fx.ROOT}/AB#102211124000000_Cond.csv", "header")}
     state = {(r.source_file, r.event, r.start_time) for r in ingest.ledger_upsert(ledger, result.marks.limit(0)).collect()}
     assert state == {(fx.COND_PATH, "startup", datetime(2024, 11, 21)), (fx.VIB_PATH, "startup", datetime(2024, 11, 21))}
+
+
+def test_replay_parallel_groups_equal_sequential(spark, tmp_path):
+    tx = "/data/TX"
+    files = {
+        fx.COND_PATH: fx.COND.encode(),
+        fx.VIB_PATH: fx.VIB.encode(),
+        f"{tx}/TX#005211124000000_Cond.csv": fx.VIB.replace("温度", "Temp").encode(),
+    }
+    listing = fx.listing(spark, files)
+    reqs = [
+        _request(run_seq=1),
+        planning.IngestRequest(2, tx, ["Cond"], "utf-8", ["startup"]),
+        _request(run_seq=3, events=["later"]),
+        _request(run_seq=4),
+    ]
+    runs = spark.createDataFrame(
+        [(r.run_seq, None, r.folder, r.name_patterns, r.encoding, r.events) for r in reqs], schemas.INGEST_RUNS
+    )
+    out = {}
+    for mode in ("parallel", "sequential"):
+        store = Store(spark, (), str(tmp_path / mode / "store"))
+        ledger = Ledger(spark, (), str(tmp_path / mode / "ledger"))
+        if mode == "sequential":
+            results = [(r.run_seq, ingest.incremental_ingest(
+                spark, listing, fx.plants(spark), fx.event_windows(spark), runs, store, ledger, r))
+                for r in reqs]
+        else:
+            results = ingest.replay_runs(
+                spark, listing, fx.plants(spark), fx.event_windows(spark), runs, store, ledger, reqs
+            ).results
+        out[mode] = sorted((seq, tuple(str(v) for v in row)) for seq, res in results for row in res.appended.collect())
+    assert out["parallel"] == out["sequential"]
+    assert {seq for seq, _ in out["parallel"]} == {1, 2}
