@@ -128,7 +128,7 @@ class IngestResult:
     marks: DataFrame  # marks written to the ledger
     rejected: DataFrame  # files skipped whole, with a reason
     problems: DataFrame  # request check findings
-    batch: Batch
+    batch: Batch | None  # None for a replayed run skipped because nothing could be pending
 
 
 def request_problems(
