@@ -187,7 +187,11 @@ def judge_quality(frame: DataFrame, text: str = "text", language: str = "lang")
     close = (F.col("class_distance") <= MOST_CLASS_DISTANCE) & (F.col("word_distance") <= MOST_WORD_DISTANCE)
     # Without a reference there is nothing to diverge from.
     verdict = ~F.col("base_failed") & F.coalesce(close, F.lit(True))
-    return measured.withColumn("kept", verdict).select(*(F.col(f"kept_{k}").alias(c) for k, c in enumerate(kept)), *ADDED)
+    measured = measured.withColumn("kept", verdict)
+    # As the output of a generator, the results are computed before a caller's filter on them,
+    # which Spark would else move down and expand into every step above.
+    results = F.inline(F.array(F.struct(*ADDED)))
+    return measured.select(*(F.col(f"kept_{k}").alias(c) for k, c in enumerate(kept)), results)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
