@@ -17,7 +17,7 @@ from sensorlake.llm.packing import pack_texts
 from sensorlake.llm.passages import remove_repeats
 from sensorlake.llm.quality import judge_quality
 from sensorlake.llm.similarity import similar_texts
-from sensorlake.llm.staging import stage
+from sensorlake.llm.staging import beside, stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
     found = similar_texts(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stage(found, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(beside(stage(found, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(stage(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(beside(stage(leaks.select("doc_id").distinct(), "leaks")), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

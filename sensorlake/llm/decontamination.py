@@ -16,15 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.staging import stage
+from sensorlake.llm.staging import beside, stage
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
 #: Bits by which fingerprints may differ, and the widths of the blocks, one more than that.
 RADIUS = 9
 BLOCK_BITS = [6, 6, 6, 6, 6, 6, 7, 7, 7, 7]
-#: Items are broadcast up to this many shingles; beyond, Spark sorts and merges.
-BROADCAST_SHINGLES = 2_000_000
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -62,10 +60,6 @@ def blocks(print_: str) -> Column:
     return F.array(*parts)
 
 
-def _small(frame: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(frame) if rows <= BROADCAST_SHINGLES else frame
-
-
 def find_leaks(
     frame: DataFrame,
     benchmark: DataFrame,
@@ -93,7 +87,7 @@ def find_leaks(
 
     texts = frame.select(F.col(key).alias("key"), plain_words(F.col(text)).alias("words")).where("key IS NOT NULL")
     places = texts.select("key", F.posexplode(shingles("words")).alias("place", "shingle"))
-    shared = places.join(_small(seeds, rows), "shingle")
+    shared = places.join(beside(seeds, rows), "shingle")
     starts = shared.select("key", "item_size", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start"))
     starts = stage(starts.distinct(), "benchmark-windows")
 
@@ -109,7 +103,7 @@ def find_leaks(
     left = windows.select("*", F.explode(blocks("window_print")).alias("block"))
     right = items.select("item", "item_size", "item_print", "item_shingles", F.explode(blocks("item_print")).alias("block"))
     near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    found = left.join(_small(right, rows), ["item_size", "block"]).where(near)
+    found = left.join(beside(right, rows), ["item_size", "block"]).where(near)
     found = found.dropDuplicates(["key", "item", "start"])
     own = shingles("window_words")
     found = found.select(
@@ -120,7 +114,7 @@ def find_leaks(
         F.explode(F.array_union(own, "item_shingles")).alias("shingle"),
     ).withColumn("common", F.array_contains("both", F.col("shingle")))
     weight = F.coalesce("weight", F.lit(1.0))
-    scored = found.join(_small(weights, rows), "shingle", "left").groupBy("key", "item", "start")
+    scored = found.join(beside(weights, rows), "shingle", "left").groupBy("key", "item", "start")
     scored = scored.agg((F.sum(F.when(F.col("common"), weight).otherwise(0.0)) / F.sum(weight)).alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best")
     return (

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.staging import stage
+from sensorlake.llm.staging import beside, stage
 from sensorlake.llm.textblocks import Block, as_block, find_words, hash_words, scramble, text_blocks
 
 LEAST_WORDS = 30
@@ -94,6 +94,8 @@ def remove_repeats(
 
     names = [c for c in frame.columns if c not in ("n_sentences", "n_removed")]
     rows = frame.select(*(F.col(c).alias(f"kept_{k}") for k, c in enumerate(names)))
+    n_spans = covers.agg(F.sum(F.size("covers"))).first()[0] or 0
+    covers = beside(covers, n_spans)
     rows = rows.join(covers, F.col(f"kept_{names.index(key)}") == covers["key"], "left").drop("key")
     column = f"kept_{names.index(text)}"
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "covers")

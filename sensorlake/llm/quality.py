@@ -17,12 +17,14 @@ from sensorlake.llm.staging import stage
 SPACE = r"[ \t-\r]+"
 LEAST_WORDS = 50
 COMMON_WORDS = 16
+LISTED_REPEATS = 16
 #: Distances (0 to 1) from the language's reference beyond which a text is rejected.
 MOST_CLASS_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.4
 
-CLASSES = ["lower", "upper", "digit", "space", "symbol", "other"]
-_STEPS = ["[a-zß-öø-ÿ]+", r"\p{Lu}+", "[0-9]+", SPACE, "[#*$%&|<>]+"]
+#: Plain lower-case letters, all other letters, and so on.
+CLASSES = ["plain", "letter", "digit", "space", "symbol", "other"]
+_STEPS = ["[a-z]+", r"\p{L}+", "[0-9]+", SPACE, "[#*$%&|<>]+"]
 
 ADDED = [
     "n_words",
@@ -48,19 +50,26 @@ def repeated_words(words: str) -> dict[str, Column]:
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)),
     )
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    again = F.array_distinct(F.filter("ordered", lambda h, k: h == F.get("ordered", k - 1)))
+    # A few repeated windows are looked up in a list; many are found by sorting all with their places.
+    listed = F.filter(
+        F.transform("windows", lambda h, i: F.when(F.array_contains("again", h), i)), lambda i: i.isNotNull()
+    )
     placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    again = F.filter(
+    sorted_ = F.filter(
         "placed",
         lambda x, k: (x["h"] == F.get("placed", k - 1)["h"]) | (x["h"] == F.get("placed", k + 1)["h"]),
     )
-    starts = F.sort_array(F.transform(again, lambda x: x["i"]))
+    few = F.size("again") <= LISTED_REPEATS
+    sorted_starts = F.sort_array(F.transform(sorted_, lambda x: x["i"]))
     covered = F.transform("starts", lambda p, k: F.least(F.coalesce(F.get("starts", k + 1) - p, F.lit(3)), F.lit(3)))
     total = F.aggregate(covered, F.lit(0), lambda a, x: a + x)
     return {
         "windows": windows,
-        "placed": F.when(repeats, placed),
-        "starts": F.when(F.col("placed").isNotNull(), starts),
+        "ordered": F.sort_array("windows"),
+        "again": again,
+        "placed": F.when(~few, placed),
+        "starts": F.when(F.size("again") == 0, F.array().cast("array<int>")).when(few, listed).otherwise(sorted_starts),
         "n_repeat_words": F.coalesce(total, F.lit(0)).cast("long"),
     }
 
@@ -84,7 +93,7 @@ def measure(frame: DataFrame, text: str = "text") -> DataFrame:
     ).drop("lines", "content", *steps)
     for name, column in repeated_words("words").items():
         frame = frame.withColumn(name, column)
-    return frame.drop("windows", "placed", "starts")
+    return frame.drop("windows", "ordered", "again", "placed", "starts")
 
 
 def class_counts(text: str) -> tuple[dict[str, Column], list[Column]]:

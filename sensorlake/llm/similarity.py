@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connect
-from sensorlake.llm.staging import partitions, stage
+from sensorlake.llm.staging import beside, partitions, stage
 from sensorlake.llm.textblocks import distinct_shingles, text_blocks
 
 #: Two texts link when 100 * shared shingles >= PERCENT * all shingles of both.
@@ -184,7 +184,7 @@ def similar_texts(frame: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = pairs.join(members.alias("x"), F.col("a") == F.col("x.key")).join(hubs, F.col("b") == F.col("y.key"))
     pairs = stage(pairs.where(_may_link("x", "y")).select("a", "b"), "central-pairs")
 
-    whole = texts.join(members.select("key"), "key", "left_semi")
+    whole = texts.join(beside(members.select("key")), "key", "left_semi")
     whole = stage(whole, "candidate-texts")
     links = stage(_verified(pairs, whole), "central-links")
     joined = connect(links)
