@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.pivot import unpivot_wide as unpivot
 from sensorlake.plans import audits, discovery, events, extract, ingest, logs, planning
 from sensorlake.plans.store import Ledger, Store
-from sensorlake.session import materialize, work_dir
+from sensorlake.session import configure, materialize, work_dir
 from sensorlake.sources import archives
 from sensorlake.sources.tables import table
 
@@ -23,6 +23,7 @@ DEFAULT_EVENT = "vibration_survey"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    configure(spark)
     return table(spark, folder, name)
 
 

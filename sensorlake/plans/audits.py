@@ -171,12 +171,7 @@ HAVING count(DISTINCT value) + CASE WHEN bool_or(value IS NULL) THEN 1 ELSE 0 EN
 
 def out_of_span_readings(readings: DataFrame) -> DataFrame:
     """Rows with no time, or outside their file's nominal two-hour span."""
-    # Parse each distinct file name once, then attach the span to its rows.
-    spans = (
-        readings.select("source_file")
-        .distinct()
-        .select("source_file", parse_logger_name(base_name("source_file"))["start_time"].alias("_start"))
-    )
+    # Parsed in the row: the store is neither shuffled nor joined.
     start = F.col("_start")
     end = start + F.expr("INTERVAL 2 HOURS")
     ts = F.col("timestamp")
@@ -187,7 +182,7 @@ def out_of_span_readings(readings: DataFrame) -> DataFrame:
         .when(ts > end, "after_end")
     )
     return (
-        readings.join(spans, "source_file")
+        readings.withColumn("_start", parse_logger_name(base_name("source_file"))["start_time"])
         .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
         .select(*schemas.READING_COLUMNS, "issue")

@@ -186,9 +186,11 @@ def incremental_ingest(
         spark, listing, plants, event_windows, ledger.read(), r, entries, discovered, windows
     )
     if batch.plan.pending.isEmpty():
-        # Nothing to read: no store rows, no marks, nothing to write.
+        # Nothing to read: an absent store or ledger is still created, empty.
         empty = spark.createDataFrame([], schemas.READINGS)
         no_marks = spark.createDataFrame([], schemas.LEDGER_MARKS)
+        store.append(empty)
+        ledger.append(no_marks)
         no_files = spark.createDataFrame([], "source_file string, source_zip string, reason string")
         return IngestResult(empty, no_marks, no_files, problems, batch)
     # Read from the per-file table, which is already staged.

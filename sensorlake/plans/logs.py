@@ -4,7 +4,7 @@ Steps, each a DataFrame:
 
 1. ``decode``: bytes to physical lines on the executors (strict charset).
 2. ``clean_lines``: drop trailing commas and then blank lines.
-3. ``records``: join lines that continue a quoted field (quote parity),
+3. ``records``: join lines that continue a quoted field,
    number the records of each file, split them into cells.
 4. ``header_table`` / ``header_cleanup``: the three header records as one row
    per column position; drop repeated and placeholder columns; trim texts.
@@ -39,9 +39,12 @@ BY_FILE = ["source_file", "_zip"]
 # Members of one archive are decoded in chunks of this many per task row.
 MEMBERS_PER_TASK = 64
 
-# Split on commas outside double quotes (only used for records holding a quote).
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_QUOTED = r'(?s)^".*"\z'
+# A quote encloses only at the start of a field; inside, '""' is one quote. The
+# patterns never step back, so reading a record takes time in proportion to it.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf',((?:"{_INSIDE}"?+)?+[^,]*+)'
+_QUOTED = rf'(?s)\A"({_INSIDE})"?+(.*+)\z'
+_ENDS_INSIDE = rf'\A(?:(?:"{_INSIDE}"[^,]*+|[^",][^,]*+|),)*+"{_INSIDE}\z'
 
 
 def zip_key(col: str = "source_zip") -> Column:
@@ -122,29 +125,54 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
 def split_cells(record: Column) -> Column:
     """CSV fields of a record: quotes enclose commas and line breaks, '""' is one quote."""
     fast = F.split(record, ",", -1)
-    slow = F.transform(
-        F.split(record, _SPLIT_OUTSIDE_QUOTES, -1),
-        lambda f: F.when(
-            f.rlike(_QUOTED), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-        ).otherwise(f),
-    )
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
+
+    slow = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1)), unquoted)
     return F.when(F.instr(record, '"') > 0, slow).otherwise(fast)
 
 
+def continues(line: Column) -> tuple[Column, Column]:
+    """Whether a quoted field is open after a line, if none was before it and if one was."""
+    quoted = F.instr(line, '"') > 0
+    return quoted & line.rlike(_ENDS_INSIDE), ~quoted | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)
+
+
 def records(lines: DataFrame) -> DataFrame:
     """One row per CSV record: (source_file, source_zip, line_no, rec_no, cells).
 
-    A line continues the previous record while the quotes before it are
-    unbalanced. ``line_no`` is the record's first physical line.
+    A line continues the previous record while a quoted field is open.
+    ``line_no`` is the record's first physical line.
+
+    A line keeps what was open before it, turns it round, or sets it whatever
+    came before; so a field is open where the last line that set it, and the
+    number of turns since, leave it open.
     """
     by_file = Window.partitionBy(*BY_FILE).orderBy("line_no")
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    before = F.coalesce(
-        F.sum("_q").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    closed, opened = continues(F.col("line"))
+    turns = F.coalesce(F.sum("_turn").over(earlier), F.lit(0))
     marked = (
-        lines.withColumn("_q", quotes)
-        .withColumn("_starts", (before % 2) == 0)
+        lines.withColumns({"_closed": closed, "_opened": opened})
+        .withColumn("_turn", (F.col("_closed") & ~F.col("_opened")).cast("int"))
+        .withColumn("_turns", turns)
+        .withColumn(
+            "_set",
+            F.when(
+                F.col("_closed") == F.col("_opened"), F.struct(F.col("_closed").cast("int").alias("open"), "_turns")
+            ),
+        )
+        .withColumn("_last", F.last("_set", ignorenulls=True).over(earlier))
+        .withColumn(
+            "_starts",
+            (
+                F.coalesce(F.col("_last.open"), F.lit(0)) + F.col("_turns") - F.coalesce(F.col("_last._turns"), F.lit(0))
+            )
+            % 2
+            == 0,
+        )
         .withColumn(
             "_rec_line",
             F.max(F.when(F.col("_starts"), F.col("line_no"))).over(

@@ -24,6 +24,8 @@ SQL_SETTINGS = {
     # partitioned on source_file alone; let joins reuse that partitioning
     # instead of shuffling the lines again. A file is bounded, so no skew.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Extracts take the first rows of each request: trim up to this many before a shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Archives and log files travel as whole binary cells into Arrow batches;
     # keep batches small so one batch never holds many large files.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
@@ -63,14 +65,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/sensorlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def materialize(df, purpose: str = "stage"):
     """Write a frame once to the shared folder and read it back, cutting its lineage.
 

@@ -36,21 +36,12 @@ def _python_files(spark, folder):
 
 
 def _records(lines):
-    """CSV records of cleaned lines with the physical line each starts on."""
-    out = []
-    buf, start, quotes = [], None, 0
-    for no, text in lines:
-        if not buf:
-            start = no
-        buf.append(text)
-        quotes += text.count('"')
-        if quotes % 2 == 0:
-            record = "\n".join(buf)
-            cells = next(csv.reader([record], strict=False)) if record else [""]
-            out.append((start, cells))
-            buf, quotes = [], 0
-    if buf:
-        out.append((start, next(csv.reader(["\n".join(buf)]))))
+    """CSV records of cleaned lines with the physical line each starts on, read as one file."""
+    reader = csv.reader([text + "\n" * (k < len(lines)) for k, (_, text) in enumerate(lines, start=1)])
+    out, start = [], 0
+    for cells in reader:
+        out.append((lines[start][0], cells))
+        start = reader.line_num
     return out
 
 
