@@ -97,12 +97,14 @@ def code(ids: np.ndarray, frequencies: bytes) -> tuple[bytes, bytes]:
 
 def decode(coded: bytes, checkpoints: bytes, count: int, frequencies: bytes, part: int | None = None) -> np.ndarray:
     """The ids of a block, or of the part after one checkpoint up to the next."""
+    if not count:
+        return np.zeros(0, np.uint32)
     scaled, before, symbols = _coder(frequencies)
     words = np.frombuffer(coded, "<u4")
     numbers = np.frombuffer(checkpoints, "<u8")
     lanes, marks = int(numbers[0]), numbers[2:].reshape(int(numbers[1]), -1)
-    step, at = (int(v) for v in marks[part or 0][:2]) if count else (0, 0)
-    states = marks[part or 0][2:].astype(np.uint64) if count else np.zeros(0, np.uint64)
+    step, at = (int(v) for v in marks[part or 0][:2])
+    states = marks[part or 0][2:].astype(np.uint64)
     first = step * lanes
     last = count if part is None else min(count, (step + CHECKPOINT_STEPS) * lanes)
     ids = np.empty(last - first, np.uint32)
