@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from sensorlake import session
 from sensorlake.llm.staging import partitions, stage
 from sensorlake.llm.textblocks import text_blocks
-from sensorlake.llm.tokens import ENCODE_BYTES, encoder
+from sensorlake.llm.tokens import encoder
 
+#: Text bytes in a block; a longer text has a block of its own.
+BLOCK_TEXT_BYTES = 2 << 20
 SCALE_BITS = 20
 LANES = 4096
 #: Steps between checkpoints: each step codes one id per lane.
@@ -145,7 +147,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = encoder(tokenizer).encode
         shard, before = TaskContext.get().partitionId(), 0
-        for number, block in enumerate(text_blocks(batches, size=ENCODE_BYTES)):
+        for number, block in enumerate(text_blocks(batches, size=BLOCK_TEXT_BYTES)):
             ids, first = run(block["text"], end_id)
             yield pa.RecordBatch.from_arrays(
                 [

@@ -53,7 +53,7 @@ def piece_starts(block: Block) -> np.ndarray:
 class Encoder:
     """Encodes text columns; remembers up to ``remembered`` pieces between blocks."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
