@@ -72,6 +72,7 @@ def text_blocks(
             if held_bytes >= size or row < batch.num_rows:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, held_bytes = [], 0
+                pa.default_memory_pool().release_unused()  # workers live on between tasks
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 

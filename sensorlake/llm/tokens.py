@@ -20,7 +20,7 @@ import pyarrow as pa
 from sensorlake.llm.textblocks import NOT_ALNUM, Block, as_block
 
 #: Text bytes in a block to encode.
-ENCODE_BYTES = 6 << 20
+ENCODE_BYTES = 4 << 20
 
 #: First bytes of characters that are surely not white space (two and three byte
 #: white space starts with C2, E1, E2 or E3).
