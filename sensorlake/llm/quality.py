@@ -134,16 +134,23 @@ def language_references(frame: DataFrame, text: str = "text", language: str = "l
     the last share is that of all other words.
     """
     source = frame.select(F.col(language).alias("language"), F.coalesce(F.col(text), F.lit("")).alias("content"))
-    classes = source
-    steps, counts = class_counts("content")
+    words = source.select("language", F.explode(split_words(F.col("content"))).alias("word"))
+    counted = stage(words.groupBy("language", "word").agg(F.count("*").alias("n")), "word-counts")
+
+    # White space is what the words leave of all texts; the other classes are counted once per distinct word.
+    classes = counted.withColumn("size", F.length("word"))
+    steps, counts = class_counts("word")
     for name, column in steps.items():
         classes = classes.withColumn(name, column)
-    classes = classes.groupBy("language").agg(*(F.sum(c).alias(name) for c, name in zip(counts, CLASSES)))
-    classes = classes.select("language", F.array(*CLASSES).alias("class_counts"))
+    sums = [F.sum(c * F.col("n")).alias(name) for c, name in zip(counts, CLASSES) if name != "space"]
+    classes = classes.groupBy(F.col("language").alias("of")).agg(F.sum(F.col("size") * F.col("n")).alias("in_words"), *sums)
+    lengths = source.groupBy("language").agg(F.sum(F.length("content")).alias("total"))
+    classes = lengths.join(F.broadcast(classes), F.col("language").eqNullSafe(F.col("of")), "left").drop("of")
+    classes = classes.withColumn("space", F.col("total") - F.coalesce("in_words", F.lit(0)))
+    classes = classes.select("language", F.array(*(F.coalesce(c, F.lit(0)) for c in CLASSES)).alias("class_counts"))
     classes = classes.select("language", shares("class_counts").alias("class_shares"))
 
-    words = source.select("language", F.explode(split_words(F.lower("content"))).alias("word"))
-    counted = stage(words.groupBy("language", "word").agg(F.count("*").alias("n")), "word-counts")
+    counted = counted.groupBy("language", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
     totals = counted.groupBy("language").agg(F.sum("n").alias("total"))
     # Only words that make up a thousandth of their language are ranked: a thousand at most.
     ranked = (
