@@ -22,6 +22,9 @@ from sensorlake.llm.textblocks import NOT_ALNUM, Block, as_block
 #: Text bytes in a block to encode.
 ENCODE_BYTES = 4 << 20
 
+#: Pieces in one call of the tokenizer, whose results take far more memory than their ids.
+LEARNED_AT_ONCE = 4096
+
 #: First bytes of characters that are surely not white space (two and three byte
 #: white space starts with C2, E1, E2 or E3).
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -68,12 +71,15 @@ class Encoder:
         self.first = np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        texts = [p.decode("utf-8", "replace") for p in pieces]
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids, lengths = [self.ids], []
+        for k in range(0, len(pieces), LEARNED_AT_ONCE):
+            texts = [p.decode("utf-8", "replace") for p in pieces[k : k + LEARNED_AT_ONCE]]
+            lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+            lengths.append(np.fromiter(map(len, lists), np.int64, len(lists)))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.uint32)])
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate(ids)
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(lengths))])
 
     def pieces(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's pieces as numbers of remembered pieces, and where each starts."""
