@@ -15,8 +15,6 @@ from sensorlake import schemas
 from sensorlake.functions.names import base_name, parse_logger_name
 from sensorlake.functions.text import text_to_number
 
-READINGS_KEY = ["plant_code", "machine_code"]
-
 
 def repeated_groups(readings: DataFrame, keys: list[str], min_rows: int = 2):
     """Groups of ``keys`` with at least ``min_rows`` rows, and the rows of those groups.

@@ -185,11 +185,6 @@ def file_coverage(names: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
-def file_order() -> list:
-    """Order of files within a set: loose before members, then source_file, then source_zip."""
-    return [F.col("source_zip").isNotNull(), F.col("source_file"), F.col("source_zip")]
-
-
 def file_sets(files: DataFrame) -> DataFrame:
     """One row per prefix with the set's span and its ordered member list."""
     member = F.struct(

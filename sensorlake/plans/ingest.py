@@ -378,10 +378,3 @@ def independent_groups(requests: list[IngestRequest], discovered: DataFrame) ->
     if nested or shared or len(folders) == 1:
         return [list(requests)]
     return [[r for r in requests if r.folder == f] for f in folders]
-
-
-def runs_after_ledger(ingest_runs: DataFrame, ledger_marks: DataFrame) -> list[int]:
-    """run_seq of every request after the ledger's last run, ascending."""
-    last = ledger_marks.agg(F.max("run_seq")).collect()[0][0]
-    runs = ingest_runs if last is None else ingest_runs.where(F.col("run_seq") > F.lit(last))
-    return [row[0] for row in runs.select("run_seq").orderBy("run_seq").collect()]
