@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.pivot import unpivot_wide as unpivot
-from sensorlake.plans import audits, discovery, events, extract, ingest, logs, planning
+from sensorlake.plans import alignment, audits, discovery, events, extract, ingest, logs, planning
 from sensorlake.plans.store import Ledger, Store
 from sensorlake.session import configure, materialize, work_dir
 from sensorlake.sources import archives
@@ -80,6 +80,16 @@ def value_to_number(spark: SparkSession, folder: str) -> DataFrame:
     return audits.value_to_number(_table(spark, folder, "readings"))
 
 
+def store_partition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, files and bytes of each store partition, to size shuffles and spot hot machines."""
+    return audits.store_partition_profile(_table(spark, folder, "readings"))
+
+
+def aligned_file_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest number of each sensor at every instant of each stored file set."""
+    return alignment.aligned_file_sets(_table(spark, folder, "readings"))
+
+
 # --- ledger and events -------------------------------------------------------
 
 
@@ -120,6 +130,13 @@ def event_sensor_catalog(spark: SparkSession, folder: str, event: str = DEFAULT_
     )
 
 
+def event_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event and machine, the parts of the event's window that no loaded file covers."""
+    return events.event_coverage_gaps(
+        _table(spark, folder, "readings"), _table(spark, folder, "ledger_marks"), _table(spark, folder, "event_windows")
+    )
+
+
 # --- extract -------------------------------------------------------------------
 
 
@@ -228,6 +245,11 @@ def file_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return discovery.file_coverage(logger_names(spark, folder), _table(spark, folder, "plants"))
 
 
+def file_set_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file set, the sensor types present and the machine's usual types missing."""
+    return discovery.file_set_gaps(filename_metadata(spark, folder))
+
+
 def shared_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Member paths held by several archives, which share one ledger key."""
     return planning.shared_ledger_keys(archives.archive_entries(listing(spark, folder)))
@@ -425,6 +447,24 @@ def ledger_upsert(spark: SparkSession, folder: str, run_seq: int | None = None)
     return ingest.ledger_upsert(ledger, marks)
 
 
+def store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the store anew with every row once and few files per partition; returns its rows."""
+    configure(spark)
+    work = work_dir(spark, "repair")
+    store, _ = store_and_ledger(spark, folder, work)
+    return store.repair(f"{work}/repaired").read()
+
+
+def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger's snapshot for later runs to go on from; returns its state and last run."""
+    configure(spark)
+    work = work_dir(spark, "compaction")
+    _, ledger = store_and_ledger(spark, folder, work)
+    marks = ledger.compact(f"{work}/snapshot", f"{work}/later_marks").read()
+    last = marks.agg(F.max("run_seq")).first()[0]
+    return events.ledger_current(marks).withColumn("snapshot_run", F.lit(last).cast("long"))
+
+
 def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every request after the ledger's last run, in order; rows tagged by run."""
     store, ledger = store_and_ledger(spark, folder, work_dir(spark, "replay"))

@@ -61,3 +61,22 @@ def state_from_partials(partials: DataFrame) -> DataFrame:
 def current_state(marks: DataFrame) -> DataFrame:
     """One row per (source_file, event): source_zip, start_time, end_time."""
     return state_from_partials(state_partials(marks))
+
+
+def compact(marks: DataFrame) -> DataFrame:
+    """The few marks per key that decide its state, now and after any later marks.
+
+    These are the key's first mark and the one that set its period, and its latest,
+    so the log's last run stays known. They form a mark log of their own: joined
+    with later marks, whatever their order, it gives the state of the whole log.
+    """
+    fields = ["start_time", "end_time", "source_zip", "run_seq", "event_ord"]
+    ordered = F.struct(mark_order().alias("o"), F.struct(*fields).alias("mark"))
+    longest = (-F.timestamp_diff("MICROSECOND", _epoch(), F.col("end_time"))).alias("neg_end")
+    kept = marks.groupBy(*KEY).agg(
+        F.min(ordered).alias("first"),
+        F.min(F.struct(longest, *[ordered[c].alias(c) for c in ("o", "mark")])).alias("best"),
+        F.max(ordered).alias("last"),
+    )
+    several = F.array_distinct(F.array("first.mark", "best.mark", "last.mark"))
+    return kept.select(*KEY, F.explode(several).alias("mark")).select(*KEY, "mark.*").select(*marks.columns)

@@ -208,6 +208,33 @@ WHERE s.st IS NULL OR r."timestamp" IS NULL OR r."timestamp" < s.st OR r."timest
 """
 
 
+def store_partition_profile(readings: DataFrame) -> DataFrame:
+    """Rows, logger files and bytes of each store partition.
+
+    ``size_bytes`` is what the rows' values take uncompressed, as they travel in a shuffle.
+    """
+    texts = [f.name for f in schemas.READINGS if f.dataType.simpleString() == "string"]
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(12))  # a time and a date
+    # Counted per file first, so files need no distinct count over all rows.
+    files = readings.groupBy(*schemas.STORE_PARTITIONS, "source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(size.cast("long")).alias("size_bytes")
+    )
+    return files.groupBy(*schemas.STORE_PARTITIONS).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("source_file").alias("n_files"),
+        F.sum("size_bytes").alias("size_bytes"),
+    )
+
+
+STORE_PARTITION_PROFILE_SQL = """
+SELECT plant_code, machine_code, file_date, count(*) AS n_rows, count(DISTINCT source_file) AS n_files,
+       CAST(sum(12 + strlen(parameter_id) + strlen(parameter_name) + strlen(unit) + coalesce(strlen(value), 0)
+                + strlen(source_file) + strlen(sensor_type) + strlen(plant_code) + strlen(machine_code)) AS BIGINT) AS size_bytes
+FROM readings
+GROUP BY plant_code, machine_code, file_date
+"""
+
+
 def orphan_loaded_files(readings: DataFrame, ledger_marks: DataFrame) -> DataFrame:
     """Files with stored readings and no ledger mark at all."""
     counts = readings.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"))

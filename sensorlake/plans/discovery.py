@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.names import base_name, parse_logger_name
 from sensorlake.functions.text import local_wall_clock
+from sensorlake.session import materialize
 from sensorlake.sources import archives
 from sensorlake.sources.listing import ancestor_folders, has_suffix, matches_any, under_folder
 
@@ -210,3 +211,20 @@ def file_sets(files: DataFrame) -> DataFrame:
         "n_files",
         F.transform("_members", lambda m: m["file"]).alias("files"),
     )
+
+
+def file_set_gaps(files: DataFrame) -> DataFrame:
+    """Sensor types each file set has, and those usual for its machine that it lacks.
+
+    ``files`` is ``filename_metadata``. A type is usual if at least half of the
+    machine's file sets have it. Sets are staged: archives are opened once.
+    """
+    machine = ["plant_code", "machine_code"]
+    sets = files.groupBy("prefix", *machine, "start_time").agg(F.array_sort(F.collect_set("sensor_type")).alias("present"))
+    sets = materialize(sets, "file-sets")
+    totals = sets.groupBy(*machine).agg(F.count(F.lit(1)).alias("n_sets"))
+    types = sets.select(*machine, F.explode("present").alias("type")).groupBy(*machine, "type").count()
+    usual = types.join(totals, machine).where(2 * F.col("count") >= F.col("n_sets"))
+    usual = usual.groupBy(*machine).agg(F.collect_list("type").alias("usual"))
+    missing = F.array_sort(F.array_except(F.coalesce("usual", F.array().cast("array<string>")), "present"))
+    return sets.join(usual, machine, "left").select("prefix", *machine, "start_time", "present", missing.alias("missing"))

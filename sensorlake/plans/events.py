@@ -7,12 +7,14 @@ optional clip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
+from sensorlake.functions.names import base_name, parse_logger_name
 from sensorlake.functions.text import ntz_literal, text_to_number
 from sensorlake.operators.ledger import current_state
+from sensorlake.plans.discovery import TWO_HOURS
 
 LEDGER_CURRENT_SQL = """
 WITH ordered AS (
@@ -128,3 +130,26 @@ SELECT plant_code, machine_code, parameter_name, parameter_id, unit,
 FROM rows LEFT JOIN numbers n ON rows.value = n.value
 GROUP BY ALL
 """
+
+
+def event_coverage_gaps(readings: DataFrame, ledger_marks: DataFrame, event_windows: DataFrame) -> DataFrame:
+    """Stretches of each event's window that no loaded file of a machine covers.
+
+    A file marked for the event covers two hours from the start in its name. As all
+    files cover equally long, a gap lies between the end of one and the start of the
+    next; two stand-ins that end and start at the window's bounds close the row.
+    """
+    machine = ["plant_code", "machine_code"]
+    files = readings.select(*machine, "source_file").distinct()
+    windows = event_windows.where("start_time < end_time").select("event", "start_time", "end_time")
+    span = F.expr(TWO_HOURS)
+    # The result has a row for every machine and event without files, so all of them are paired.
+    pairs = files.select(*machine).distinct().crossJoin(windows)
+    bounds = pairs.select("event", *machine, F.explode(F.array(F.col("start_time") - span, "end_time")).alias("start"))
+    starts = files.withColumn("start", parse_logger_name(base_name("source_file"))["start_time"])
+    marked = ledger_marks.select("source_file", "event").distinct()
+    covered = starts.join(marked, "source_file").join(windows, "event")
+    covered = covered.where((F.col("start") < F.col("end_time")) & (F.col("start") + span > F.col("start_time")))
+    after = F.lead("start").over(Window.partitionBy("event", *machine).orderBy("start"))
+    stretches = bounds.union(covered.select("event", *machine, "start")).withColumn("gap_end", after)
+    return stretches.select("event", *machine, (F.col("start") + span).alias("gap_start"), "gap_end").where("gap_start < gap_end")

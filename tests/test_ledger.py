@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from sensorlake import schemas
 from sensorlake.operators.intervals import overlap_join
 from sensorlake.operators.ledger import current_state
+from sensorlake.plans.store import Ledger
 
 
 def _sequential(marks):
@@ -52,6 +53,26 @@ def test_random_marks_match_sequential_upsert(spark):
     assert got == _sequential(marks)
 
 
+def test_compacted_log_goes_on_like_the_whole_log(spark, tmp_path):
+    rng = random.Random(11)
+    base = datetime(2024, 9, 1)
+    marks = []
+    for _ in range(300):
+        start = base + timedelta(hours=rng.randint(0, 5))
+        end = start + timedelta(hours=rng.choice([0, 1, 2, 3]))
+        marks.append((rng.choice("abc"), rng.choice([None, "x.zip"]), "E", start, end, rng.randint(1, 9), rng.randint(0, 2)))
+    ledger = Ledger(spark, (), str(tmp_path / "log"))
+    seen = []
+    # Marks arrive in any order of runs, and each compaction starts from the one before.
+    for turn, part in enumerate((marks[:150], marks[150:290], marks[290:])):
+        ledger.append(spark.createDataFrame(part, schemas.LEDGER_MARKS))
+        seen += part
+        ledger = ledger.compact(str(tmp_path / f"snapshot{turn}"), str(tmp_path / f"log{turn}"))
+        kept = ledger.read().collect()
+        assert {tuple(r) for r in current_state(ledger.read()).collect()} == _sequential(seen)
+        assert len(kept) <= 9 and max(r.run_seq for r in kept) == max(m[5] for m in seen)
+
+
 def test_overlap_join_boundaries_and_bucketed_path(spark):
     files = spark.createDataFrame(
         [("f", datetime(2024, 1, 1, 2), datetime(2024, 1, 1, 4)),
