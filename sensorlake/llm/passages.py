@@ -65,6 +65,23 @@ def repeated_spans(block: Block, least: int = LEAST_WORDS) -> tuple[np.ndarray,
     return texts[a], a - first[texts[a]], b - 1 - first[texts[a]], codes
 
 
+def merge_spans(covers: pa.ListArray) -> pa.ListArray:
+    """Each row's spans (a, b), which may overlap, as the fewest that cover the same sentences."""
+    rows, spans = len(covers), covers.flatten()
+    a, b = (spans.field(c).to_numpy().astype(np.int64) for c in ("a", "b"))
+    if not len(a):
+        return covers
+    width = int(b.max()) + 3  # rows are laid end to end, too far apart to touch
+    before = np.repeat(np.arange(rows), covers.value_lengths().to_numpy()) * width
+    order = np.argsort(a + before)
+    a, ends = (a + before)[order], np.maximum.accumulate((b + before)[order])
+    opens = np.flatnonzero(np.append(True, a[1:] > ends[:-1] + 1))
+    a, ends = a[opens], ends[np.append(opens[1:], len(ends)) - 1]
+    offsets = np.searchsorted(a, np.arange(rows + 1) * width).astype(np.int32)
+    merged = [pa.array((x % width).astype(np.int32)) for x in (a, ends)]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(merged, ["a", "b"]))
+
+
 def remove_repeats(
     frame: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS
 ) -> DataFrame:
@@ -90,7 +107,13 @@ def remove_repeats(
     firsts = found.groupBy("code").agg(F.min(F.struct("key", "a")).alias("first"), F.count("*").alias("n"))
     firsts = stage(firsts.where("n > 1").drop("n"), "repeated-spans")
     later = found.join(firsts, "code").where("struct(key, a) != first")
-    covers = stage(later.groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("covers")), "covered-sentences")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("key"), merge_spans(batch.column("covers"))], ["key", "covers"])
+
+    covers = later.groupBy("key").agg(F.collect_set(F.struct("a", "b")).alias("covers"))
+    covers = stage(covers.mapInArrow(merge, f"key {kind}, covers array<struct<a: int, b: int>>"), "covered-sentences")
 
     names = [c for c in frame.columns if c not in ("n_sentences", "n_removed")]
     rows = frame.select(*(F.col(c).alias(f"kept_{k}") for k, c in enumerate(names)))

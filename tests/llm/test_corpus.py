@@ -252,3 +252,23 @@ def test_texts_without_letters_have_no_language(documents, empty):
     for k, text in enumerate(TEXTS):
         assert got[k] == (("en", 1.0) if any(c.isalpha() for c in text or "") else ("und", 0.0))
     assert language.identify(empty, language.count_contexts(empty)).count() == 0
+
+
+def test_merged_spans_cover_the_same_sentences():
+    import random
+
+    import pyarrow as pa
+
+    from sensorlake.llm.passages import merge_spans
+
+    rng = random.Random(5)
+    rows = [[{"a": a, "b": a + rng.randint(0, 6)} for a in rng.choices(range(60), k=rng.randint(0, 9))] for _ in range(200)]
+    kind = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+    merged = merge_spans(pa.array(rows, kind)).to_pylist()
+
+    def covered(spans):
+        return {k for x in spans for k in range(x["a"], x["b"] + 1)}
+
+    assert [covered(r) for r in merged] == [covered(r) for r in rows]
+    assert all(x["b"] + 1 < y["a"] for r in merged for x, y in zip(r, r[1:]))
+    assert merge_spans(pa.array([[], []], kind)).to_pylist() == [[], []]
