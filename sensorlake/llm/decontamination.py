@@ -1,28 +1,24 @@
 """Finding benchmark items in training texts.
 
-Windows as long as an item are fingerprinted with SimHash over their words.  The 64
-bits are cut into one block more than the radius, so two fingerprints within the
-radius agree on at least one whole block: joining on blocks finds them all.  Each
-candidate is then verified by the weighted similarity of its 5-word shingles with
-the item's.
+A window of a text, as long as an item, matches by the weighted similarity of its
+5-word shingles with the item's.  A window with enough similarity must share one of
+the item's rarest shingles, as the others together weigh too little: joining on
+those finds every match, and each candidate is then compared exactly.
 
 A window that shares no shingle with an item has similarity 0 to it, so windows are
-taken where a text and an item share a shingle, lined up on it; no match is lost.
-Words are compared without case and punctuation.
+taken where a text and an item share a shingle, lined up on it.  Words are compared
+without case and punctuation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.staging import beside, stage
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-#: Bits by which fingerprints may differ, and the widths of the blocks, one more than that.
-RADIUS = 9
-BLOCK_BITS = [6, 6, 6, 6, 6, 6, 7, 7, 7, 7]
 
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -38,26 +34,14 @@ def shingles(words: str) -> Column:
     return F.transform(starts, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
 
 
-def fingerprint(words: str) -> Column:
-    """SimHash: each bit is the majority vote of the words' hashes."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-
-    def bit(k: Column) -> Column:
-        votes = F.aggregate(hashes, F.lit(0), lambda a, h: a + F.getbit(h, k).cast("int"))
-        return F.when(2 * votes > F.size(words), F.expr("1L")).otherwise(F.expr("0L"))
-
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), bit)
-    return F.aggregate(bits, F.expr("0L"), lambda a, b: F.shiftleft(a, 1).bitwiseOR(b))
-
-
-def blocks(print_: str) -> Column:
-    """The fingerprint's blocks with their numbers."""
-    parts, low = [], 0
-    for number, width in enumerate(BLOCK_BITS):
-        value = F.shiftrightunsigned(print_, low).bitwiseAND((1 << width) - 1)
-        parts.append(F.struct(F.lit(number).alias("number"), value.alias("value")))
-        low += width
-    return F.array(*parts)
+def telling_shingles(spread: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each item's rarest shingles, as few as weigh more than a match can lack."""
+    own = Window.partitionBy("item")
+    rarer = own.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    weighed = spread.join(weights, "shingle").withColumn("total", F.sum("weight").over(own))
+    weighed = weighed.withColumn("before", F.coalesce(F.sum("weight").over(rarer), F.lit(0.0)))
+    # The margin is for sums rounded in another order.
+    return weighed.where(F.col("before") <= (1 - LEAST_SIMILARITY + 1e-9) * F.col("total")).select("item", "item_size", "shingle")
 
 
 def find_leaks(
@@ -76,11 +60,12 @@ def find_leaks(
     """
     items = benchmark.select(F.col(item).alias("item"), plain_words(F.col(item_text)).alias("item_words"))
     items = items.where(F.size("item_words") >= SHINGLE).withColumn("item_shingles", shingles("item_words"))
-    items = items.withColumn("item_print", fingerprint("item_words")).withColumn("item_size", F.size("item_words"))
+    items = items.withColumn("item_size", F.size("item_words"))
     items = stage(items.dropDuplicates(["item"]), "benchmark-items")
     # A shingle that many items share says less about each.
-    spread = items.select("item", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
-    weights = spread.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    spread = items.select("item", "item_size", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
+    weights = stage(spread.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "benchmark-weights")
+    telling = stage(telling_shingles(spread, weights), "benchmark-telling")
     seeds = items.select("item_size", F.posexplode("item_shingles").alias("item_place", "shingle")).distinct()
     seeds = stage(seeds, "benchmark-seeds")
     rows = seeds.count()
@@ -98,20 +83,16 @@ def find_leaks(
         .select("key", "words", F.explode("windows").alias("window"))
         .select("key", "window.*", F.slice("words", F.col("window.start") + 1, F.col("window.item_size")).alias("window_words"))
     )
-    windows = windows.withColumn("window_print", fingerprint("window_words"))
-    windows = stage(windows, "benchmark-prints")
-    left = windows.select("*", F.explode(blocks("window_print")).alias("block"))
-    right = items.select("item", "item_size", "item_print", "item_shingles", F.explode(blocks("item_print")).alias("block"))
-    near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    found = left.join(beside(right, rows), ["item_size", "block"]).where(near)
-    found = found.dropDuplicates(["key", "item", "start"])
-    own = shingles("window_words")
+    windows = stage(windows.withColumn("own", F.array_distinct(shingles("window_words"))).drop("window_words"), "benchmark-shingles")
+    told = windows.select("key", "start", "item_size", "own", F.explode("own").alias("shingle"))
+    found = told.join(beside(telling), ["item_size", "shingle"]).dropDuplicates(["key", "item", "start"])
+    found = found.drop("shingle").join(beside(items.select("item", "item_shingles"), rows), "item")
     found = found.select(
         "key",
         "item",
         "start",
-        F.array_intersect(own, "item_shingles").alias("both"),
-        F.explode(F.array_union(own, "item_shingles")).alias("shingle"),
+        F.array_intersect("own", "item_shingles").alias("both"),
+        F.explode(F.array_union("own", "item_shingles")).alias("shingle"),
     ).withColumn("common", F.array_contains("both", F.col("shingle")))
     weight = F.coalesce("weight", F.lit(1.0))
     scored = found.join(beside(weights, rows), "shingle", "left").groupBy("key", "item", "start")

@@ -107,6 +107,28 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert decontamination.find_leaks(frame.limit(0), bench).count() == 0
 
 
+def test_leaks_with_edits_match_a_comparison_of_all_windows(spark):
+    rng = random.Random(4)
+    items = [" ".join(words(n, 1000 * n + k)) for n in (15, 38, 59) for k in range(30)]
+    texts = []
+    for text in items:
+        n = len(text.split(" "))
+        changed = range(n - n // 12, n) if rng.random() < 0.7 else rng.sample(range(n), rng.randint(1, 3))
+        texts.append(" ".join(words(9, len(texts))) + " " + edited(text, *changed) + " " + " ".join(words(9, 500 + len(texts))))
+
+    def matches(text, item):
+        size, found = len(item.split(" ")), text.split(" ")
+        b = shingle_set(item)
+        windows = (shingle_set(" ".join(found[k : k + size])) for k in range(len(found) - size + 1))
+        return any(len(a & b) >= 0.8 * len(a | b) for a in windows)
+
+    want = {(k, k) for k, (text, item) in enumerate(zip(texts, items)) if matches(text, item)}
+    assert 60 < len(want) < len(items)
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame, bench).collect()} == want
+
+
 def test_quality_counts_match_a_plain_count(documents, empty):
     got = {r.doc_id: r for r in quality.judge_quality(documents).where("doc_id >= 0").collect()}
     for k, text in enumerate(TEXTS):
