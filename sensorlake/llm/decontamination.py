@@ -36,12 +36,12 @@ def shingles(words: str) -> Column:
 
 def telling_shingles(spread: DataFrame, weights: DataFrame) -> DataFrame:
     """Each item's rarest shingles, as few as weigh more than a match can lack."""
-    own = Window.partitionBy("item")
+    own = Window.partitionBy("number")
     rarer = own.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
     weighed = spread.join(weights, "shingle").withColumn("total", F.sum("weight").over(own))
     weighed = weighed.withColumn("before", F.coalesce(F.sum("weight").over(rarer), F.lit(0.0)))
     # The margin is for sums rounded in another order.
-    return weighed.where(F.col("before") <= (1 - LEAST_SIMILARITY + 1e-9) * F.col("total")).select("item", "item_size", "shingle")
+    return weighed.where(F.col("before") <= (1 - LEAST_SIMILARITY + 1e-9) * F.col("total")).select("number", "item_size", "shingle")
 
 
 def find_leaks(
@@ -56,14 +56,17 @@ def find_leaks(
 
     The best window counts, ties to the first.  Items of fewer than 5 words, and null or
     shorter texts, match nothing.  Rows with equal keys are taken as one text each and
-    reported once.  Keys must not be null: such rows are left out.
+    reported once.  Items with equal ids, null included, are all searched for and reported as
+    one.  Keys must not be null: such rows are left out.
     """
     items = benchmark.select(F.col(item).alias("item"), plain_words(F.col(item_text)).alias("item_words"))
     items = items.where(F.size("item_words") >= SHINGLE).withColumn("item_shingles", shingles("item_words"))
     items = items.withColumn("item_size", F.size("item_words"))
-    items = stage(items.dropDuplicates(["item"]), "benchmark-items")
+    # Different texts may share an id, as in merged benchmarks; each is searched for under its own number.
+    items = items.dropDuplicates(["item", "item_words"]).withColumn("number", F.monotonically_increasing_id())
+    items = stage(items, "benchmark-items")
     # A shingle that many items share says less about each.
-    spread = items.select("item", "item_size", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
+    spread = items.select("number", "item_size", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
     weights = stage(spread.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "benchmark-weights")
     telling = stage(telling_shingles(spread, weights), "benchmark-telling")
     seeds = items.select("item_size", F.posexplode("item_shingles").alias("item_place", "shingle")).distinct()
@@ -85,17 +88,18 @@ def find_leaks(
     )
     windows = stage(windows.withColumn("own", F.array_distinct(shingles("window_words"))).drop("window_words"), "benchmark-shingles")
     told = windows.select("key", "start", "item_size", "own", F.explode("own").alias("shingle"))
-    found = told.join(beside(telling), ["item_size", "shingle"]).dropDuplicates(["key", "item", "start"])
-    found = found.drop("shingle").join(beside(items.select("item", "item_shingles"), rows), "item")
+    found = told.join(beside(telling), ["item_size", "shingle"]).dropDuplicates(["key", "number", "start"])
+    found = found.drop("shingle").join(beside(items.select("number", "item", "item_shingles"), rows), "number")
     found = found.select(
         "key",
+        "number",
         "item",
         "start",
         F.array_intersect("own", "item_shingles").alias("both"),
         F.explode(F.array_union("own", "item_shingles")).alias("shingle"),
     ).withColumn("common", F.array_contains("both", F.col("shingle")))
     weight = F.coalesce("weight", F.lit(1.0))
-    scored = found.join(beside(weights, rows), "shingle", "left").groupBy("key", "item", "start")
+    scored = found.join(beside(weights, rows), "shingle", "left").groupBy("key", "number", "item", "start")
     scored = scored.agg((F.sum(F.when(F.col("common"), weight).otherwise(0.0)) / F.sum(weight)).alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best")
     return (

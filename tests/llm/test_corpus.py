@@ -129,6 +129,15 @@ def test_leaks_with_edits_match_a_comparison_of_all_windows(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame, bench).collect()} == want
 
 
+def test_all_texts_of_an_item_id_are_searched(spark):
+    items = [" ".join(words(20, 200 + k)) for k in range(6)]
+    ids = [1, 1, 1, None, None, 2]
+    bench = spark.createDataFrame([*zip(ids, items), (1, items[0])], "item_id long, text string")
+    frame = spark.createDataFrame([*enumerate(items)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.similarity) for r in decontamination.find_leaks(frame, bench).collect())
+    assert got == [(k, i, 1.0) for k, i in enumerate(ids)]
+
+
 def test_quality_counts_match_a_plain_count(documents, empty):
     got = {r.doc_id: r for r in quality.judge_quality(documents).where("doc_id >= 0").collect()}
     for k, text in enumerate(TEXTS):
