@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.staging import stage
+from sensorlake.llm.staging import beside, stage
 
 #: Host and path prefix, and what to do with URLs under it.
 RULES = {
@@ -87,15 +87,16 @@ def judge_urls(frame: DataFrame, url: str = "url", rules: dict[str, str] = RULES
 
     labelled = seen.where("ruled IS NOT NULL").select(*FEATURES[:5], "suffix", (F.col("ruled") == "block").cast("double").alias("label"), F.xxhash64(link).alias("order"))
     sample = stage(labelled.orderBy("order", "suffix").limit(TRAINING_ROWS), "url-sample")
-    # At most one row per training row.
-    suffixes = sample.groupBy("suffix").agg(
-        F.log1p(F.count("*")).alias("suffix_count"), ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked")
+    # Over all URLs, so that what is known of a host does not depend on the sample.
+    blocked, known = F.count_if(F.col("ruled") == "block"), F.count("ruled")
+    suffixes = ruled.groupBy(F.substring_index("host", ".", -2).alias("suffix")).agg(
+        F.log1p(F.count("*")).alias("suffix_count"), ((blocked + 1) / (known + 2)).alias("suffix_blocked")
     )
+    suffixes = beside(stage(suffixes, "url-suffixes"))
     classes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}  # two rows at most
 
     def with_suffix(rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_count": 0.0, "suffix_blocked": 0.5})
-        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
+        return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(suffixes, "suffix", "left"))
 
     if len(classes) == 2:
         trees = GBTClassifier(maxIter=15, maxDepth=4, checkpointInterval=-1, seed=1, weightCol="weight")

@@ -248,6 +248,16 @@ def test_urls_follow_rules_and_learn_the_rest(spark):
     assert urls.judge_urls(frame.limit(0)).count() == 0
 
 
+def test_urls_are_judged_by_hosts_outside_the_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(urls, "TRAINING_ROWS", 20)
+    hosts = {f"s{k}.org": "block" if k % 2 else "allow" for k in range(10, 34)}
+    links = [(f"http://{h}/r/{k}", v) for h, v in hosts.items() for k in range(5)] + [(f"http://{h}/q/7", v) for h, v in hosts.items()]
+    frame = spark.createDataFrame(links, "url string, want string")
+    judged = urls.judge_urls(frame, rules={f"{h}/r/": v for h, v in hosts.items()})
+    assert judged.count() == len(links)
+    assert judged.where("verdict != want").count() == 0
+
+
 def test_licences(spark, empty):
     rows = [
         (0, "Some code. Licensed under CC BY-NC 4.0. All rights reserved."),
