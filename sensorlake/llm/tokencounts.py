@@ -4,6 +4,7 @@ The distinct white-space words of a block form a trie.  Level by level, the best
 score of each prefix is computed once for all words that share it: the best score
 of a shorter prefix plus that of the piece in between.  The number of pieces on
 the best path is kept where words end, and a text's count is the sum over its words.
+Long runs without white space share few prefixes and are searched one by one.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.textblocks import Block, Words, as_block, find_words, text_blocks
+from sensorlake.llm.textblocks import as_block, find_words, text_blocks
 
-#: A longer word counts as several words, so that one run without spaces stays cheap.
+#: A word of more bytes is searched by itself, as each level of the trie costs the same for one word as for many.
 LONGEST_WORD = 256
+#: Bytes of a long word whose pieces are looked up at once.
+PART_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 22
 _SALTS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -141,22 +144,33 @@ def count_word_tokens(words: pa.LargeBinaryArray, vocabulary: Vocabulary) -> np.
     return out
 
 
-def _cut_long(block: Block, words: Words) -> Words:
-    """Cut words over LONGEST_WORD bytes, at the start of a character."""
-    long = np.flatnonzero(words.ends - words.starts > LONGEST_WORD)
-    if not len(long):
-        return words
-    cuts = []
-    for k in long:
-        place, end = int(words.starts[k]) + LONGEST_WORD, int(words.ends[k])
-        while place < end:
-            while block.data[place] & 0xC0 == 0x80 and place % LONGEST_WORD:
-                place -= 1
-            cuts.append(place)
-            place += LONGEST_WORD
-    starts = np.sort(np.concatenate([words.starts, cuts]).astype(np.int64))
-    ends = np.sort(np.concatenate([words.ends, cuts]).astype(np.int64))
-    return Words(starts, ends, np.searchsorted(starts, block.offsets))
+def count_long_word_tokens(word: np.ndarray, vocabulary: Vocabulary) -> int:
+    """Tokens on the best path through " " + word, for the bytes of one word of any length."""
+    data = np.concatenate([np.full(1, 32, np.uint8), word])
+    longest = vocabulary.longest
+    # Score and token count up to each of the last places, the newest last; they carry over from part to part.
+    scores, tokens = [0.0], [0]
+    for start in range(0, len(data), PART_BYTES):
+        ends = np.arange(start + 1, min(start + PART_BYTES, len(data)) + 1)
+        hashes, power = np.zeros(len(ends), np.uint64), 1
+        pieces: list[list[tuple[int, float]]] = [[] for _ in ends]
+        for size in range(1, min(longest, int(ends[-1])) + 1):
+            skipped = max(0, size - int(ends[0]))  # places with fewer bytes before them
+            hashes[skipped:] += (data[ends[skipped:] - size].astype(np.uint64) + np.uint64(1)) * np.uint64(power)
+            power = power * int(_BASE) % 2**64
+            found = _look_up(vocabulary, hashes[skipped:])
+            at = np.flatnonzero(found > -np.inf)
+            for k, score in zip((at + skipped).tolist(), found[at].tolist()):
+                pieces[k].append((size, score))
+        for options in pieces:
+            best, used = scores[-1] + vocabulary.other, tokens[-1] + 1
+            for size, score in options:
+                if scores[-size] + score > best:
+                    best, used = scores[-size] + score, tokens[-size] + 1
+            scores.append(best)
+            tokens.append(used)
+        del scores[:-longest], tokens[:-longest]
+    return tokens[-1]
 
 
 def count_tokens(frame: DataFrame, model: str, text: str = "text") -> DataFrame:
@@ -173,16 +187,21 @@ def count_tokens(frame: DataFrame, model: str, text: str = "text") -> DataFrame:
         vocabulary = piece_vocabulary(model)
         for table in text_blocks(batches, text):
             block = as_block(table[text])
-            words = _cut_long(block, find_words(block))
+            words = find_words(block)
+            long = words.ends - words.starts > LONGEST_WORD
+            starts, ends = words.starts[~long], words.ends[~long]
             mask = np.zeros(len(block.data) + 1, np.int8)
-            mask[words.starts] += 1
-            np.subtract.at(mask, words.ends, 1)
+            mask[starts] += 1
+            np.subtract.at(mask, ends, 1)
             data = block.data[np.cumsum(mask[:-1], dtype=np.int8) > 0]
-            places = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
+            places = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
             column = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(words.starts), [None, pa.py_buffer(places), pa.py_buffer(data)]
+                pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(data)]
             ).dictionary_encode()
-            counts = count_word_tokens(column.dictionary, vocabulary)[column.indices.to_numpy()]
+            counts = np.zeros(len(long), np.int64)
+            counts[~long] = count_word_tokens(column.dictionary, vocabulary)[column.indices.to_numpy()]
+            for k in np.flatnonzero(long):
+                counts[k] = count_long_word_tokens(block.data[words.starts[k] : words.ends[k]], vocabulary)
             total = np.concatenate([[0], np.cumsum(counts)])
             yield from table.append_column("n_tokens", pa.array(np.diff(total[words.first]).astype(np.int64))).to_batches()
 

@@ -210,7 +210,7 @@ def test_coder_starts_at_every_checkpoint(count, monkeypatch):
     assert np.array_equal(np.concatenate([whole[:0], *pieces]), ids)
 
 
-def test_token_counts_match_a_search_over_each_word(documents):
+def test_token_counts_match_a_search_over_each_word(spark, documents, monkeypatch):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     pieces = tokencounts.piece_vocabulary(model)
     scores = dict(zip(pieces.hashes.tolist(), pieces.scores.tolist()))
@@ -226,9 +226,13 @@ def test_token_counts_match_a_search_over_each_word(documents):
             best.append(max(options, key=lambda x: x[0]))
         return best[-1][1]
 
-    short = documents.where("length(text) < 3000 OR text IS NULL")
-    for r in tokencounts.count_tokens(short, model).collect():
+    runs = ["".join(words(n, n)) for n in (60, 200)] + ["日本語の文章は空白なしで続く。" * 20]
+    rows = documents.select("text").union(spark.createDataFrame([(f"a {r} b",) for r in runs], "text string"))
+    for r in tokencounts.count_tokens(rows, model).collect():
         assert r.n_tokens == sum(count(w) for w in WORD.findall(r.text or "")), r.text
+    monkeypatch.setattr(tokencounts, "PART_BYTES", 100)
+    for run in runs:
+        assert tokencounts.count_long_word_tokens(np.frombuffer(run.encode(), np.uint8), pieces) == count(run)
 
 
 def test_urls_follow_rules_and_learn_the_rest(spark):
