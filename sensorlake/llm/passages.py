@@ -5,6 +5,11 @@ sentences with enough words is hashed.  Hashes are compared over the whole corpu
 the first place of a repeated span stays, and every sentence that another place of
 one covers is removed.  A repeated passage is so covered from its first whole
 sentence to its last.
+
+A passage may start and end inside sentences and hold few whole ones.  So runs of 50
+words are compared too, wherever they start, and the whole sentences in a repeated
+one are covered as well.  To compare few of them, each run is first known by the
+lowest hash of its shorter runs: equal runs have the same one.
 """
 
 from __future__ import annotations
@@ -20,6 +25,9 @@ from sensorlake.llm.staging import beside, stage
 from sensorlake.llm.textblocks import Block, as_block, find_words, hash_words, scramble, text_blocks
 
 LEAST_WORDS = 30
+#: Equal words that make a repeated passage wherever they start, and the words of the shorter runs within.
+RUN_WORDS = 50
+MARK_WORDS = 20
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _ENDS = np.zeros(256, dtype=bool)
@@ -57,12 +65,65 @@ def repeated_spans(block: Block, least: int = LEAST_WORDS) -> tuple[np.ndarray,
         np.concatenate([begins[forward] << 32 | ends[forward], starts[backward] << 32 | (begins[backward] + 1)])
     )
     a, b = spans >> 32, spans & 0xFFFFFFFF
-    hashes = hash_words(block, words)
+    codes = hash_runs(hash_words(block, words), places[a], places[b])
+    return texts[a], a - first[texts[a]], b - 1 - first[texts[a]], codes
+
+
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of words, from its start up to its end."""
     powers = np.cumprod(np.full(len(hashes) + 1, _BASE, np.uint64))
     inverse = np.cumprod(np.full(len(hashes) + 1, _BASE_INVERSE, np.uint64))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
-    codes = scramble((total[places[b]] - total[places[a]]) * inverse[places[a]])
-    return texts[a], a - first[texts[a]], b - 1 - first[texts[a]], codes
+    return scramble((total[ends] - total[starts]) * inverse[starts])
+
+
+def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """The lowest or highest of every ``size`` neighbours."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def run_marks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word (within the text) and hash of the short runs that are the lowest in a run of RUN_WORDS."""
+    words = find_words(block)
+    n = len(words.starts)
+    if n < RUN_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    starts = np.arange(n - MARK_WORDS + 1)
+    codes = hash_runs(hash_words(block, words), starts, starts + MARK_WORDS)
+    within = RUN_WORDS - MARK_WORDS + 1
+    lowest = _slide(codes, within, np.minimum)
+    texts = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    lowest[texts[: len(lowest)] != texts[RUN_WORDS - 1 :]] = 0  # such a run would cross into the next text
+    edge = np.zeros(within - 1, np.uint64)
+    at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), within, np.maximum) == codes)
+    return texts[at], at - words.first[texts[at]], codes[at]
+
+
+def marked_runs(block: Block, marks: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first and last whole sentence and hash of every run of RUN_WORDS around each text's marks."""
+    places, _, first, words = find_sentences(block)
+    texts = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+    at = np.concatenate([np.zeros(0, np.int64), *(np.array(m, np.int64) for m in marks)]) + words.first[texts]
+    at = at[at < words.first[texts + 1]]  # marks of another text with the same key may lie past the end
+    texts = np.searchsorted(words.first, at, "right") - 1
+    change = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(change, np.maximum(at + MARK_WORDS - RUN_WORDS, words.first[texts]), 1)
+    np.add.at(change, at + 1, -1)
+    starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+    texts = np.searchsorted(words.first, starts, "right") - 1
+    inside = starts + RUN_WORDS <= words.first[texts + 1]
+    starts, texts = starts[inside], texts[inside]
+    a = np.searchsorted(places, starts)
+    b = np.searchsorted(places, starts + RUN_WORDS, "right") - 2
+    whole = a <= b
+    starts, texts, a, b = starts[whole], texts[whole], a[whole], b[whole]
+    codes = hash_runs(hash_words(block, words), starts, starts + RUN_WORDS)
+    return texts, a - first[texts], b - first[texts], codes
 
 
 def merge_spans(covers: pa.ListArray) -> pa.ListArray:
@@ -92,18 +153,35 @@ def remove_repeats(
     with equal keys count as one text and keep what it keeps; null keys are left alone.
     """
 
+    def as_rows(table: pa.Table, texts: np.ndarray, codes: np.ndarray, **places: np.ndarray) -> pa.RecordBatch:
+        keys = pa.concat_arrays(table["key"].chunks).take(pa.array(texts))
+        numbers = [pa.array(x.astype(np.int32)) for x in places.values()]
+        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), keys, *numbers], ["code", "key", *places])
+
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in text_blocks(batches):
             texts, a, b, codes = repeated_spans(as_block(table["text"]), least_words)
-            keys = pa.concat_arrays(table["key"].chunks).take(pa.array(texts))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(codes.view(np.int64)), keys, pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32))],
-                ["code", "key", "a", "b"],
-            )
+            yield as_rows(table, texts, codes, a=a, b=b)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in text_blocks(batches):
+            texts, at, codes = run_marks(as_block(table["text"]))
+            yield as_rows(table, texts, codes, at=at)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in text_blocks(batches):
+            texts, a, b, codes = marked_runs(as_block(table["text"]), table["marks"].to_pylist())
+            yield as_rows(table, texts, codes, a=a, b=b)
 
     source = frame.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
     kind = source.schema["key"].dataType.simpleString()
-    found = stage(source.mapInArrow(spans, f"code long, key {kind}, a int, b int"), "sentence-spans")
+    marks = stage(source.mapInArrow(mark, f"code long, key {kind}, at int"), "run-marks")
+    shared = stage(marks.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code"), "shared-marks")
+    marks = marks.join(beside(shared), "code").groupBy("key").agg(F.collect_set("at").alias("marks"))
+    marks = stage(marks, "marked-texts")
+    marked = source.join(beside(marks, marks.agg(F.sum(F.size("marks"))).first()[0] or 0), "key")
+    long_runs = stage(marked.mapInArrow(runs, f"code long, key {kind}, a int, b int"), "word-runs")
+    found = stage(source.mapInArrow(spans, f"code long, key {kind}, a int, b int"), "sentence-spans").union(long_runs)
     firsts = found.groupBy("code").agg(F.min(F.struct("key", "a")).alias("first"), F.count("*").alias("n"))
     firsts = stage(firsts.where("n > 1").drop("n"), "repeated-spans")
     later = found.join(firsts, "code").where("struct(key, a) != first")

@@ -94,6 +94,19 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert passages.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_repeated_passages_may_start_and_end_inside_sentences(spark):
+    def text(seed, n):
+        run = words(60, 77)[:n]  # 20 words end a sentence, 15 are one, the others open the next
+        middle = " ".join(run[:20]) + ". " + " ".join(run[20:35]) + ". " + " ".join(run[35:])
+        return " ".join(words(9, seed)) + " " + middle + " " + " ".join(words(9, seed + 1)) + "."
+
+    rows = [(1, text(300, 60)), (2, text(310, 60)), (3, text(320, 50)), (4, text(330, 49)), (5, " ".join(words(50, 5)))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in passages.remove_repeats(frame).collect()}
+    sentence = " ".join(words(60, 77)[20:35]) + ". "
+    assert got == {k: (t.replace(sentence, ""), 1) if k in (2, 3) else (t, 0) for k, t in rows}
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     items = [" ".join(words(n, 100 + n)) for n in (14, 37, 59)]
     bench = spark.createDataFrame([*enumerate(items), (8, None), (9, "too short")], "item_id long, text string")
