@@ -42,6 +42,7 @@ class Batch:
     cells: DataFrame
     kept: DataFrame
     long_rows: DataFrame  # wide_to_long of readable pending files
+    winning: DataFrame  # ids the batch takes from each file
     rows: DataFrame  # first_file_wins: the batch offered to the store
     rejected: DataFrame
     marks: DataFrame
@@ -68,7 +69,8 @@ def build_batch(
     kept = logs.header_cleanup(tables)
     long_rows = logs.wide_to_long(cells, kept, pending)
     with_data = logs.files_with_data(tables)
-    rows = logs.first_file_wins(long_rows, kept, with_data, pending)
+    winning = logs.winning_columns(kept, with_data, pending)
+    rows = logs.first_file_wins(long_rows, winning)
     rejected = tables.rejected
     claimants = (
         kept.select("source_file", logs.zip_key().alias("_zip"))
@@ -76,7 +78,7 @@ def build_batch(
         .join(with_data.select("source_file", logs.zip_key().alias("_zip")), ["source_file", "_zip"], "left_semi")
     )
     marks = new_marks(plan, claimants, rejected, r)
-    return Batch(plan, tables, cells, kept, long_rows, rows, rejected, marks)
+    return Batch(plan, tables, cells, kept, long_rows, winning, rows, rejected, marks)
 
 
 def sets_with_batch_rows(plan: Plan, claimants: DataFrame) -> DataFrame:
@@ -207,16 +209,16 @@ def incremental_ingest(
     marks = batch.marks
     store.append(appended)
     ledger.append(marks)
-    batch.tables.raw_lines.unpersist()
+    batch.tables.records.unpersist()
     return IngestResult(appended, marks, rejected, problems, batch)
 
 
 def ingest_counts(result: IngestResult) -> DataFrame:
     """Per file set with a pending file: long rows offered and rows actually added."""
-    sets = result.batch.plan.pending.select("prefix").distinct()
-    offered = result.batch.rows.groupBy(prefix_of(base_name("source_file")).alias("prefix")).agg(
-        F.count(F.lit(1)).alias("rows_offered")
-    )
+    batch = result.batch
+    sets = batch.plan.pending.select("prefix").distinct()
+    offered = logs.offered_rows(batch.tables, batch.kept, batch.winning)
+    offered = offered.groupBy(prefix_of(base_name("source_file")).alias("prefix")).agg(F.sum("rows_offered").alias("rows_offered"))
     added = result.appended.groupBy(prefix_of(base_name("source_file")).alias("prefix")).agg(
         F.count(F.lit(1)).alias("rows_added")
     )

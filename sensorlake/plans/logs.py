@@ -13,10 +13,10 @@ Steps, each a DataFrame:
 7. ``first_file_wins``: per file set, each parameter id keeps the rows of the
    first readable file holding it.
 
-Decoded lines are hash-partitioned once, on source_file, and kept; record
-numbering, the per-file table, cells, the unpivot, first-file-wins and the
-store duplicate check all reuse that partitioning, so the batch is shuffled
-once before it is written.
+Decoded lines are hash-partitioned once, on source_file, and the records read
+from them are kept; the per-file table, cells, the unpivot, first-file-wins and
+the store duplicate check all reuse them and their partitioning, so each file is
+read once and the batch is shuffled once before it is written.
 """
 
 from __future__ import annotations
@@ -57,8 +57,13 @@ def zip_key(col: str = "source_zip") -> Column:
 PATH_FILTER_LIMIT = 10_000
 
 
-def blobs(listing: DataFrame, pending: DataFrame, encoding: str) -> DataFrame:
-    """Rows to decode: a loose file's bytes, or an archive's bytes with a chunk of its members."""
+def blobs(listing: DataFrame, pending: DataFrame, encoding: str | Column) -> DataFrame:
+    """Rows to decode: a loose file's bytes, or an archive's bytes with a chunk of its members.
+
+    ``encoding`` is one for all, or a column of ``pending`` that is the same for all members
+    of an archive.
+    """
+    pending = pending.withColumn("_encoding", F.lit(encoding))
     needed = (
         pending.select(F.coalesce(F.col("source_zip"), F.col("source_file")).alias("path"))
         .distinct()
@@ -70,13 +75,13 @@ def blobs(listing: DataFrame, pending: DataFrame, encoding: str) -> DataFrame:
     content = listing.select("path", "content")
     loose = (
         pending.where(F.col("source_zip").isNull())
-        .select("source_file")
+        .select("source_file", "_encoding")
         .distinct()
         .join(content, F.col("source_file") == F.col("path"))
         .select(
             "source_file",
             F.lit(None).cast("string").alias("source_zip"),
-            F.lit(encoding).alias("encoding"),
+            F.col("_encoding").alias("encoding"),
             "content",
             F.lit(None)
             .cast("array<struct<source_file:string,internal_path:string>>")
@@ -84,7 +89,7 @@ def blobs(listing: DataFrame, pending: DataFrame, encoding: str) -> DataFrame:
         )
     )
     members = pending.where(F.col("source_zip").isNotNull()).select(
-        "source_zip", "source_file", "internal_path"
+        "source_zip", "source_file", "internal_path", "_encoding"
     ).distinct()
     chunk = F.floor(
         (F.row_number().over(Window.partitionBy("source_zip").orderBy("internal_path")) - 1)
@@ -93,33 +98,38 @@ def blobs(listing: DataFrame, pending: DataFrame, encoding: str) -> DataFrame:
     grouped = (
         members.withColumn("_chunk", chunk)
         .groupBy("source_zip", "_chunk")
-        .agg(F.collect_list(F.struct("source_file", "internal_path")).alias("members"))
+        .agg(
+            F.first("_encoding").alias("encoding"),
+            F.collect_list(F.struct("source_file", "internal_path")).alias("members"),
+        )
     )
     zipped = grouped.join(content, F.col("source_zip") == F.col("path")).select(
         F.lit(None).cast("string").alias("source_file"),
         "source_zip",
-        F.lit(encoding).alias("encoding"),
+        "encoding",
         "content",
         "members",
     )
     return loose.unionByName(zipped)
 
 
-def decode(listing: DataFrame, pending: DataFrame, encoding: str) -> DataFrame:
+def decode(listing: DataFrame, pending: DataFrame, encoding: str | Column) -> DataFrame:
     """Physical lines of each pending file, or one error row for a file that fails."""
     return blobs(listing, pending, encoding).mapInArrow(decoding.decode_blobs, decoding.LINE_SCHEMA)
 
 
-def decode_errors(raw_lines: DataFrame) -> DataFrame:
-    return raw_lines.where(F.col("error").isNotNull()).select(*FILE, F.lit("decode").alias("reason"))
-
-
 def clean_lines(raw_lines: DataFrame) -> DataFrame:
-    """Lines without trailing commas; lines then empty are dropped."""
-    cleaned = raw_lines.where(F.col("error").isNull()).select(
-        *FILE, zip_key().alias("_zip"), "line_no", F.regexp_replace("line", r",+\z", "").alias("line")
+    """Lines without trailing commas; lines then empty are dropped.
+
+    A file that failed has one null line.
+    """
+    cleaned = raw_lines.select(
+        *FILE,
+        zip_key().alias("_zip"),
+        F.coalesce("line_no", F.lit(0)).alias("line_no"),
+        F.when(F.col("error").isNull(), F.regexp_replace("line", r",+\z", "")).alias("line"),
     )
-    return cleaned.where(F.col("line") != "")
+    return cleaned.where(F.col("line").isNull() | (F.col("line") != ""))
 
 
 def split_cells(record: Column) -> Column:
@@ -144,7 +154,8 @@ def records(lines: DataFrame) -> DataFrame:
     """One row per CSV record: (source_file, source_zip, line_no, rec_no, cells).
 
     A line continues the previous record while a quoted field is open.
-    ``line_no`` is the record's first physical line.
+    ``line_no`` is the record's first physical line. A null line, which stands
+    for a file that failed, gives a record without cells.
 
     A line keeps what was open before it, turns it round, or sets it whatever
     came before; so a field is open where the last line that set it, and the
@@ -193,7 +204,9 @@ def records(lines: DataFrame) -> DataFrame:
             "source_zip",
             "_zip",
             F.col("_rec_line").alias("line_no"),
-            F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("line"),
+            F.when(
+                F.col("_parts")[0]["line"].isNotNull(), F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
+            ).alias("line"),
         )
     )
     numbered = recs.withColumn("rec_no", F.row_number().over(by_file))
@@ -204,38 +217,31 @@ def records(lines: DataFrame) -> DataFrame:
 class FileTables:
     """Per-file tables of a batch of pending files."""
 
-    raw_lines: DataFrame
     lines: DataFrame
-    records: DataFrame
+    records: DataFrame  # kept until the batch is written
     headers: DataFrame  # readable files: ids, names, units, width, n_records
     rejected: DataFrame  # (source_file, source_zip, reason)
     info: DataFrame  # one row per pending file: header arrays, counts and reason (null if readable)
 
 
-def file_tables(listing: DataFrame, pending: DataFrame, encoding: str) -> FileTables:
-    # Decoded lines feed the per-file table and the records of the batch:
-    # decode once, partitioned by file, and keep them (recomputed if lost).
-    raw = decode(listing, pending, encoding).repartition("source_file")
-    if not pending.isEmpty():
-        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    lines = clean_lines(raw)
+def file_tables(listing: DataFrame, pending: DataFrame, encoding: str | Column) -> FileTables:
+    # Records feed the per-file table and the rows of the batch: read each file
+    # once, partitioned by file, and keep them (recomputed if lost).
+    lines = clean_lines(decode(listing, pending, encoding).repartition("source_file"))
     recs = records(lines)
+    if not pending.isEmpty():
+        recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     per_file = recs.groupBy(*BY_FILE).agg(
         F.max(F.when(F.col("rec_no") == 1, F.col("cells"))).alias("ids"),
         F.max(F.when(F.col("rec_no") == 2, F.col("cells"))).alias("names"),
         F.max(F.when(F.col("rec_no") == 3, F.col("cells"))).alias("units"),
         F.count(F.lit(1)).alias("n_records"),
         F.max(F.when(F.col("rec_no") > 3, F.size("cells"))).alias("_widest_data"),
+        F.max(F.col("cells").isNull()).alias("_decode_failed"),
     )
     per_file = per_file.withColumn(
         "width", F.greatest(F.size("ids"), F.size("names"), F.size("units"))
     )
-    failed = (
-        raw.where(F.col("error").isNotNull())
-        .select("source_file", zip_key().alias("_zip"))
-        .distinct()
-        .withColumn("_decode_failed", F.lit(True))
-    )
     files = pending.select(*FILE).distinct().withColumn("_zip", zip_key())
     reason = (
         F.when(F.col("_decode_failed"), "decode")
@@ -244,15 +250,14 @@ def file_tables(listing: DataFrame, pending: DataFrame, encoding: str) -> FileTa
     )
     # One small row per file, fixed once: every later step reads it cheaply.
     info = materialize(
-        files.join(failed, ["source_file", "_zip"], "left")
-        .join(per_file, ["source_file", "_zip"], "left")
+        files.join(per_file, ["source_file", "_zip"], "left")
         .withColumn("reason", reason)
         .drop("_zip", "_decode_failed"),
         "file-info",
     )
     rejected = info.where(F.col("reason").isNotNull()).select(*FILE, "reason")
     headers = info.where(F.col("reason").isNull())
-    return FileTables(raw, lines, recs, headers, rejected, info)
+    return FileTables(lines.where(F.col("line").isNotNull()), recs, headers, rejected, info)
 
 
 def readable(tables: FileTables, frame: DataFrame) -> DataFrame:
@@ -385,13 +390,11 @@ def files_with_data(tables: FileTables) -> DataFrame:
     return tables.headers.where(F.col("n_records") > 3).select(*FILE)
 
 
-def first_file_wins(long_rows: DataFrame, kept: DataFrame, with_data: DataFrame, pending: DataFrame) -> DataFrame:
-    """Per set, every parameter id keeps only the rows of the first file that claims it.
+def winning_columns(kept: DataFrame, with_data: DataFrame, pending: DataFrame) -> DataFrame:
+    """(source_file, _zip, parameter_id): the ids whose rows a set takes from each of its files.
 
     A file claims the ids of its kept columns if it has at least one data
     record (``with_data``). Files are ordered loose first, then by source_file, source_zip.
-    Claims are tiny (files x columns), so only they are ranked; the long rows
-    are filtered by a join on (file, parameter_id).
     """
     claimants = (
         pending.select(*FILE, "prefix")
@@ -410,9 +413,17 @@ def first_file_wins(long_rows: DataFrame, kept: DataFrame, with_data: DataFrame,
         .join(ranked.select("source_file", "_zip", "prefix", "_file_rank"), ["source_file", "_zip"])
     )
     winners = claims.groupBy("prefix", "parameter_id").agg(F.min("_file_rank").alias("_file_rank"))
-    winning = claims.join(winners, ["prefix", "parameter_id", "_file_rank"]).select(
+    return claims.join(winners, ["prefix", "parameter_id", "_file_rank"]).select(
         "source_file", "_zip", "parameter_id"
     )
+
+
+def first_file_wins(long_rows: DataFrame, winning: DataFrame) -> DataFrame:
+    """Per set, every parameter id keeps only the rows of the first file that claims it.
+
+    Claims are tiny (files x columns), so only they are ranked; the long rows
+    are filtered by a join on (file, parameter_id).
+    """
     return (
         long_rows.withColumn("_zip", zip_key())
         .join(winning, ["source_file", "_zip", "parameter_id"], "left_semi")
@@ -420,5 +431,15 @@ def first_file_wins(long_rows: DataFrame, kept: DataFrame, with_data: DataFrame,
     )
 
 
+def offered_rows(tables: FileTables, kept: DataFrame, winning: DataFrame) -> DataFrame:
+    """(source_file, _zip, rows_offered): rows of each file in the batch, without reading them.
+
+    Every data record gives one row for each kept column whose id the file won.
+    """
+    columns = kept.withColumn("_zip", zip_key()).join(winning, ["source_file", "_zip", "parameter_id"], "left_semi")
+    records = tables.headers.select("source_file", zip_key().alias("_zip"), (F.col("n_records") - 3).alias("_n"))
+    return columns.join(records, ["source_file", "_zip"]).groupBy("source_file", "_zip").agg(F.sum("_n").alias("rows_offered"))
+
+
 def batch_columns(frame: DataFrame) -> DataFrame:
     return frame.select(*schemas.READING_COLUMNS)

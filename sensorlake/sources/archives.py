@@ -1,14 +1,13 @@
 """ZIP archives inside a listing: member directories, and member bytes.
 
-Archives arrive as binary cells, so opening them is per-row work on the
-executors through ``mapInArrow``; Python's ``zipfile`` reads the central
-directory. Everything around it (which archives, which members, joins to
+Opening archives is per-row work on the executors through ``mapInArrow``;
+Python's ``zipfile`` reads the central directory. Archives arrive as binary
+cells or, where a listing has no contents, are opened by path, whatever their size. Everything around it (which archives, which members, joins to
 requests) stays in Spark.
 """
 
 from __future__ import annotations
 
-import io
 import zipfile
 
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlake.sources.folders import open_file
 from sensorlake.sources.listing import has_suffix
 
 ENTRY_SCHEMA = "source_zip string, internal_path string, member_size long, error string"
@@ -34,7 +34,7 @@ def _list_archives(batches):
         zips, paths, sizes, errors = [], [], [], []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             try:
-                with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+                with open_file(path, content) as file, zipfile.ZipFile(file) as archive:
                     infos = archive.infolist()
             except Exception as exc:  # any unreadable archive is reported, not raised
                 zips.append(path)

@@ -2,19 +2,20 @@
 
 Input rows are *blobs*: a loose file's bytes, or an archive's bytes with the
 list of members to read from it, so an archive is opened once per task for
-all of its pending members. Decoding is strict: a file with any undecodable
+all of its pending members. Where a row has no bytes, the file is opened by its path. Decoding is strict: a file with any undecodable
 byte (or a member that cannot be read) yields one error row and no lines.
 Lines end at LF, CR LF or CR; everything else about the text is kept.
 """
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
 
 import pyarrow as pa
 
+from sensorlake.sources.folders import open_file
+
 LINE_SCHEMA = "source_file string, source_zip string, line_no int, line string, error string"
 
 _LINE_END = re.compile(r"\r\n|\r|\n")
@@ -58,7 +59,7 @@ def _error(out, source_file, source_zip, message):
 
 def _emit_members(out, source_zip, content, members, encoding):
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(open_file(source_zip, content))
     except Exception as exc:  # unreadable archive: every requested member fails
         for m in members:
             _error(out, m["source_file"], source_zip, f"decode: archive: {exc}")
@@ -83,8 +84,11 @@ def decode_blobs(batches):
             content = row["content"]
             members = row["members"]
             if members is None:
-                if content is None:
-                    _error(out, row["source_file"], None, "decode: file content missing")
+                try:
+                    with open_file(row["source_file"], content) as file:
+                        content = file.read()
+                except OSError as exc:
+                    _error(out, row["source_file"], None, f"decode: {exc}")
                 else:
                     _emit(out, row["source_file"], None, content, encoding)
             else:

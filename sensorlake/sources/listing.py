@@ -1,38 +1,19 @@
 """File listings: the folder tree as rows of (path, modified, length, content).
 
 A listing can come from a table (as stored by a crawler) or straight from a
-file system through Spark's ``binaryFile`` source. Selecting only ``path``,
-``modified`` and ``length`` never reads file contents; ``content`` is read
-only for the archives to list and the files to load.
+folder (``sources.folders``). Selecting only ``path``, ``modified`` and
+``length`` never reads file contents; they are read only for the archives to
+list and the files to load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sensorlake.functions.names import base_name
 
 
-def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Recursive listing of a folder with the columns of a listing table.
-
-    Spark's file sources skip names starting with ``_`` or ``.``; archives or
-    folders so named must be listed by other means.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            F.regexp_replace("path", r"^file:", "").alias("path"),
-            F.col("modificationTime").alias("modified"),
-            "length",
-            "content",
-        )
-    )
-
-
 def under_folder(path: Column, folder: str) -> Column:
     """The path lies at any depth below ``folder``."""
     return path.startswith(folder + "/")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.plans import discovery
 from sensorlake.sources import archives
-from sensorlake.sources.listing import ancestor_folders, listing_from_folder
+from sensorlake.sources.folders import listing_from_folder
+from sensorlake.sources.listing import ancestor_folders
 from tests import logfixtures as fx
 
 
