@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.pivot import unpivot_wide as unpivot
-from sensorlake.plans import alignment, audits, discovery, events, extract, ingest, logs, planning
+from sensorlake.plans import alignment, audits, backfill, datasets, discovery, events, extract, ingest, logs, planning
 from sensorlake.plans.store import Ledger, Store
 from sensorlake.session import configure, materialize, work_dir
 from sensorlake.sources import archives
@@ -130,6 +130,15 @@ def event_sensor_catalog(spark: SparkSession, folder: str, event: str = DEFAULT_
     )
 
 
+def event_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event's analysis dataset: its sensors' numbers per machine and instant.
+
+    Also written as a wide table per event and machine, with sensor catalogs.
+    """
+    readings, marks = _table(spark, folder, "readings"), _table(spark, folder, "ledger_marks")
+    return datasets.event_datasets(readings, marks, _table(spark, folder, "event_windows"), work_dir(spark, "datasets"))
+
+
 def event_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per event and machine, the parts of the event's window that no loaded file covers."""
     return events.event_coverage_gaps(
@@ -447,6 +456,13 @@ def ledger_upsert(spark: SparkSession, folder: str, run_seq: int | None = None)
     return ingest.ledger_upsert(ledger, marks)
 
 
+def full_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the store from every logger file of the listing; returns the new store's rows."""
+    runs = _table(spark, folder, "ingest_runs")
+    store = Store(spark, (), f"{work_dir(spark, 'backfill')}/readings")
+    return backfill.full_backfill(listing(spark, folder), runs, store).store.read()
+
+
 def store_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store anew with every row once and few files per partition; returns its rows."""
     configure(spark)

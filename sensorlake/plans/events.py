@@ -7,7 +7,9 @@ optional clip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
@@ -16,6 +18,9 @@ from sensorlake.functions.text import ntz_literal, text_to_number
 from sensorlake.operators.ledger import current_state
 from sensorlake.plans.discovery import TWO_HOURS
 
+# Up to this many store partitions become a literal filter on the scan.
+LISTED_PARTITIONS = 1_000
+
 LEDGER_CURRENT_SQL = """
 WITH ordered AS (
   SELECT *, row_number() OVER (
@@ -60,6 +65,25 @@ def files_marked_for(ledger_marks: DataFrame, event: str) -> DataFrame:
     )
 
 
+def partition_filter(files: DataFrame) -> Column:
+    """A literal filter that leaves out store partitions without readings of ``files``.
+
+    A reading's partition follows from the name of its file. Up to ``LISTED_PARTITIONS``
+    partitions are listed; more are bounded by their file dates. A file whose name does
+    not parse can be anywhere, so then all partitions stay.
+    """
+    name = parse_logger_name(base_name("source_file"))
+    parts = files.select(name.alias("name")).select("name.plant_code", "name.machine_code", F.to_date("name.start_time").alias("file_date"))
+    found = parts.distinct().limit(LISTED_PARTITIONS + 1).collect()
+    if len(found) > LISTED_PARTITIONS:
+        first, last, known = parts.agg(F.min("file_date"), F.max("file_date"), F.every(F.col("file_date").isNotNull())).first()
+        return F.col("file_date").between(F.lit(first), F.lit(last)) if known else F.lit(True)
+    if any(p["file_date"] is None for p in found):
+        return F.lit(True)
+    listed = [F.col(c).isin(sorted({p[c] for p in found})) for c in schemas.STORE_PARTITIONS]
+    return reduce(Column.__and__, listed)
+
+
 def readings_by_event(readings: DataFrame, ledger_marks: DataFrame) -> DataFrame:
     """Each reading once per event its file is marked for; unmarked files once with null."""
     # ledger_current has exactly one row per distinct (source_file, event) of the log.
@@ -78,7 +102,8 @@ SELECT r.*, c.event FROM readings r LEFT JOIN cur c ON r.source_file = c.source_
 def event_readings(readings: DataFrame, ledger_marks: DataFrame, event: str) -> DataFrame:
     """All stored rows of files marked for ``event``, whatever their timestamps."""
     marked = files_marked_for(ledger_marks, event)
-    return readings.join(marked, "source_file", "left_semi").select(*schemas.READING_COLUMNS)
+    within = readings.where(partition_filter(marked))
+    return within.join(marked, "source_file", "left_semi").select(*schemas.READING_COLUMNS)
 
 
 EVENT_READINGS_SQL = """
