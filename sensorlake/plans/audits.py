@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.functions.names import base_name, parse_logger_name
 from sensorlake.functions.text import text_to_number
+from sensorlake.session import materialize
 
 
 def repeated_groups(readings: DataFrame, keys: list[str], min_rows: int = 2):
@@ -169,7 +170,9 @@ HAVING count(DISTINCT value) + CASE WHEN bool_or(value IS NULL) THEN 1 ELSE 0 EN
 
 def out_of_span_readings(readings: DataFrame) -> DataFrame:
     """Rows with no time, or outside their file's nominal two-hour span."""
-    # Parsed in the row: the store is neither shuffled nor joined.
+    # Each name is parsed once; the written names have a known size, so few are broadcast.
+    names = readings.select("source_file").distinct()
+    names = names.withColumn("_start", parse_logger_name(base_name("source_file"))["start_time"])
     start = F.col("_start")
     end = start + F.expr("INTERVAL 2 HOURS")
     ts = F.col("timestamp")
@@ -180,7 +183,7 @@ def out_of_span_readings(readings: DataFrame) -> DataFrame:
         .when(ts > end, "after_end")
     )
     return (
-        readings.withColumn("_start", parse_logger_name(base_name("source_file"))["start_time"])
+        readings.join(materialize(names, "file-starts"), "source_file")
         .withColumn("issue", issue)
         .where(F.col("issue").isNotNull())
         .select(*schemas.READING_COLUMNS, "issue")
