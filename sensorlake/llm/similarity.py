@@ -29,6 +29,8 @@ from sensorlake.llm.textblocks import distinct_shingles, text_blocks
 PERCENT = 80
 #: Shingles ranked by frequency at most; others count as rare. This order changes the cost, never the result.
 RANKED = 2_000_000
+#: Words of 64 bits in a set's signature. More tell sets apart that are just not similar enough.
+SIGNATURE_WORDS = 16
 _ROUGH_BITS = 27
 _IN_BLOCK = 8
 
@@ -107,7 +109,8 @@ def _describe(texts: DataFrame) -> DataFrame:
                     places = np.flatnonzero(order)
                     places = places[np.argsort(order[places], kind="stable")[: size - single]]
                     prefix = own[places]
-                sides = np.packbits((np.bincount((own >> np.uint64(8)).astype(np.int64) & 255, minlength=256) & 1).astype(bool))
+                places = (own >> np.uint64(8)).astype(np.int64) % (64 * SIGNATURE_WORDS)
+                sides = np.packbits((np.bincount(places, minlength=64 * SIGNATURE_WORDS) & 1).astype(bool))
                 rows.append((n, own.sum(dtype=np.uint64), np.bitwise_xor.reduce(own * (own | np.uint64(1))) if n else 0, sides.view(np.int64), single, prefix.view(np.int64)))
             n, one, two, sides, single, prefix = zip(*rows)
             yield pa.RecordBatch.from_arrays(
@@ -148,7 +151,7 @@ def _may_link(x: str, y: str) -> Column:
     """Bounds that every pair similar enough meets: on the sizes, and on what only one set has."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     apart = sum(
-        (F.bit_count(F.col(f"{x}.signature")[k].bitwiseXOR(F.col(f"{y}.signature")[k])) for k in range(4)), F.lit(0)
+        (F.bit_count(F.col(f"{x}.signature")[k].bitwiseXOR(F.col(f"{y}.signature")[k])) for k in range(SIGNATURE_WORDS)), F.lit(0)
     )
     sizes = (100 * n >= PERCENT * m) & (100 * m >= PERCENT * n)
     # |x - y| + |y - x| <= (1 - s) / (1 + s) * (|x| + |y|) for a similarity of s or more.
@@ -170,14 +173,22 @@ def similar_texts(frame: DataFrame, key: str = "doc_id", text: str = "text") ->
     copies = stage(copies, "equal-sets")
     classes = sets.where(F.size("prefix") > 0).join(copies.select(F.col("class").alias("key")), "key")
     group = ["n", "prefix"]
-    groups = classes.groupBy(*group).agg(F.min("key").alias("group"), F.min("single").alias("single"))
-    members = classes.join(groups.drop("single"), group).select("key", "group", "n", "signature")
+    groups = classes.groupBy(*group).agg(
+        F.min("key").alias("group"), F.min("single").alias("single"), F.count("*").alias("size")
+    )
+    members = classes.join(groups.drop("single", "size"), group).select("key", "group", "n", "signature")
     members, groups = stage(members, "group-members"), stage(groups, "prefix-groups")
 
-    postings = groups.select("group", "single", F.explode("prefix").alias("shingle"))
-    central = postings.groupBy("shingle").agg(F.min(F.struct("single", "group")).alias("hub"), F.count("*").alias("n"))
+    postings = groups.select("group", "single", "size", F.explode("prefix").alias("shingle"))
+    # Shingles that the same groups hold, as those of a shared passage, lead to the same
+    # pairs: one stands for all. A shingle of a single text leads to none.
+    holders = [F.bit_xor(F.xxhash64("group", F.lit(k))).alias(f"holders{k}") for k in range(2)]
+    central = postings.groupBy("shingle").agg(
+        F.min(F.struct("single", "group")).alias("hub"), F.count("*").alias("n"), F.sum("size").alias("size"), *holders
+    )
+    central = central.where("size > 1").groupBy("n", "holders0", "holders1").agg(F.min("shingle").alias("shingle"), F.min("hub.group").alias("hub"))
+    central = stage(central.select("shingle", "hub", "n"), "central-groups")
     many = members.groupBy("group").count().where("count > 1").select("group")
-    central = stage(central.select("shingle", F.col("hub.group").alias("hub"), "n"), "central-groups")
     to_hub = postings.join(central.where("n > 1"), "shingle").select("group", "hub").union(many.select("group", F.col("group")))
     pairs = members.join(to_hub.distinct(), "group").where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b"))
     hubs = members.alias("y")
