@@ -14,6 +14,7 @@ sequence per block at most.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,58 +27,77 @@ from sensorlake.llm.textblocks import text_blocks
 from sensorlake.llm.tokens import ENCODE_BYTES, encoder
 
 
+class _Waiting:
+    """Examples of one kind that wait to be placed, by size."""
+
+    def __init__(self) -> None:
+        self.sizes: list[int] = []
+        self.examples: dict[int, list[int]] = {}
+
+    def put(self, example: int, size: int) -> None:
+        if size not in self.examples:
+            insort(self.sizes, size)
+            self.examples[size] = []
+        self.examples[size].append(example)
+
+    def largest(self, limit: int) -> int:
+        """The largest size up to ``limit``, or 0."""
+        place = bisect_right(self.sizes, limit)
+        return self.sizes[place - 1] if place else 0
+
+    def take(self, size: int) -> int:
+        example = self.examples[size].pop()
+        if not self.examples[size]:
+            del self.examples[size]
+            self.sizes.pop(bisect_right(self.sizes, size) - 1)
+        return example
+
+
 def pack_block(
     tokens: np.ndarray, trained: np.ndarray, length: int, segments: int, loss: int, slack: int
 ) -> list[tuple[int, int, int, int, int]]:
     """Place examples of the given token counts; ``trained`` marks those that bear loss.
 
     Returns (example, start, length, sequence, offset) pieces that cover every token once.
+    Among examples that bear loss the dot product grows with the size, and so it does among
+    the others; so only the largest of each kind that fits is ever compared.
     """
     pieces: list[tuple[int, int, int, int, int]] = []
     sequence = 0
-    start = np.zeros(len(tokens), np.int64)
-    left = tokens.astype(np.int64)
-    for i in np.flatnonzero(left >= length):  # whole sequences of one long example
-        size = min(length, loss) if trained[i] else length
-        while size == length and left[i] >= length:
-            pieces.append((int(i), int(start[i]), length, sequence, 0))
+    start = [0] * len(tokens)
+    waiting = _Waiting(), _Waiting()
+    for i, (left, bears) in enumerate(zip(tokens.tolist(), trained.tolist())):
+        while left >= length and (not bears or loss >= length):  # whole sequences of one long example
+            pieces.append((i, start[i], length, sequence, 0))
             start[i] += length
-            left[i] -= length
+            left -= length
             sequence += 1
-    waiting = np.flatnonzero(left > 0)
-    waiting = waiting[np.argsort(-left[waiting], kind="stable")]
-    rest, bears = left[waiting], trained[waiting].astype(np.int64)
-    open_ = np.ones(len(waiting), dtype=bool)
-    n_open = len(waiting)
-    while n_open:
-        if n_open < len(waiting) // 2:
-            waiting, rest, bears = waiting[open_], rest[open_], bears[open_]
-            open_ = np.ones(len(waiting), dtype=bool)
+        if left:
+            waiting[bears].put(i, left)
+    while waiting[0].sizes or waiting[1].sizes:
         room, places, budget, offset = length, segments, loss, 0
-        while n_open and room and places:
-            fits = open_ & (rest <= room) & (rest * bears <= budget)
-            score = rest * (room / length**2 + bears * (budget / max(loss, 1) ** 2)) + places / segments**2
-            k = int(np.argmax(np.where(fits, score, -1.0)))
-            take = int(rest[k])
-            if not fits[k]:
-                if room <= slack:
-                    break
-                usable = np.where(bears == 1, min(room, budget), room) * open_
-                k = int(np.argmax(usable))
-                take = int(min(usable[k], rest[k]))
-                if take <= slack and offset:
+        while room and places:
+            limits = room, min(room, budget)
+            sizes = [w.largest(limit) for w, limit in zip(waiting, limits)]
+            weights = room / length**2, room / length**2 + budget / loss**2
+            bears = int(sizes[1] * weights[1] >= sizes[0] * weights[0])
+            take = size = sizes[bears]
+            if not size:  # nothing whole fits: cut an example, unless little would be gained
+                open_ = [k for k in (0, 1) if waiting[k].sizes]
+                bears = max(open_, key=lambda k: limits[k], default=0)
+                take = limits[bears]
+                if not open_ or not take or (take <= slack and offset):
                     break
-            i = waiting[k]
-            pieces.append((int(i), int(start[i]), take, sequence, offset))
+                size = waiting[bears].sizes[-1]
+            i = waiting[bears].take(size)
+            pieces.append((i, start[i], take, sequence, offset))
             start[i] += take
-            rest[k] -= take
+            if size > take:
+                waiting[bears].put(i, size - take)
             offset += take
             room -= take
             places -= 1
-            budget -= take * int(bears[k])
-            if not rest[k]:
-                open_[k] = False
-                n_open -= 1
+            budget -= take * bears
         sequence += 1
     return pieces
 
@@ -90,7 +110,7 @@ def pack_texts(
     trained: str | None = None,
     end_id: int = 1,
     length: int = 2048,
-    max_segments: int = 64,
+    max_segments: int | None = None,
     max_loss_tokens: int | None = None,
     slack: int = 8,
 ) -> DataFrame:
@@ -101,8 +121,10 @@ def pack_texts(
     ``offset`` in that sequence.  ``end_id`` follows each text, so a null or empty text
     has one token.  ``trained`` names a boolean column of the rows whose tokens bear
     loss (null: they do); without it all do.  Rows with equal keys are packed each.
-    Other columns are ignored; an empty table gives an empty result.
+    Other columns are ignored; an empty table gives an empty result.  Without a limit on
+    segments or loss-bearing tokens the length is the only one.
     """
+    max_segments = length if max_segments is None else max_segments
     limit = length if max_loss_tokens is None else max_loss_tokens
     if min(length, max_segments, limit) < 1:
         raise ValueError("length, max_segments and max_loss_tokens must be at least 1")
