@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays: words, word hashes and shingle sets of a block of rows.
 
 Operators that run in Python tasks read Arrow batches.  ``text_blocks`` regroups
-them into blocks of a bounded number of text bytes, whatever the session's batch
+them into blocks of a bounded number of bytes and rows, whatever the session's batch
 size, so memory per task is bounded by the block and by the longest single text.
 Everything else works on the bytes of a whole block at once.
 """
@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+#: What a row counts for besides its text, so that blocks of short texts are bounded too.
+ROW_BYTES = 64
 SHINGLE_WORDS = 5
 
 # A-Z to a-z; every other byte stays.
@@ -56,11 +58,11 @@ class Words(NamedTuple):
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.Table]:
-    """Regroup batches into tables of about ``size`` text bytes; a longer text stands alone."""
+    """Regroup batches into tables of about ``size`` bytes of rows; a longer text stands alone."""
     held: list[pa.RecordBatch] = []
     held_bytes = 0
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(False)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(False) + ROW_BYTES
         ends = np.cumsum(lengths, dtype=np.int64)
         row = 0
         while row < batch.num_rows:
