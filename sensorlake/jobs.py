@@ -13,7 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.pivot import unpivot_wide as unpivot
-from sensorlake.plans import alignment, audits, backfill, datasets, discovery, events, extract, ingest, logs, planning
+from sensorlake.plans import (
+    alignment,
+    audits,
+    backfill,
+    contrast,
+    datasets,
+    discovery,
+    events,
+    extract,
+    ingest,
+    logs,
+    planning,
+    salvage,
+    statuses,
+    withdrawal,
+)
+from sensorlake.plans.rejections import Rejections
 from sensorlake.plans.store import Ledger, Store
 from sensorlake.session import configure, materialize, work_dir
 from sensorlake.sources import archives
@@ -90,6 +106,11 @@ def aligned_file_sets(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.aligned_file_sets(_table(spark, folder, "readings"))
 
 
+def status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a sensor logged the same status text, such as RUN or STOP."""
+    return statuses.status_periods(_table(spark, folder, "readings"))
+
+
 # --- ledger and events -------------------------------------------------------
 
 
@@ -139,6 +160,12 @@ def event_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.event_datasets(readings, marks, _table(spark, folder, "event_windows"), work_dir(spark, "datasets"))
 
 
+def event_sensor_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's median during every event and at all other times."""
+    readings, marks = _table(spark, folder, "readings"), _table(spark, folder, "ledger_marks")
+    return contrast.event_sensor_contrast(readings, marks, _table(spark, folder, "event_windows"))
+
+
 def event_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per event and machine, the parts of the event's window that no loaded file covers."""
     return events.event_coverage_gaps(
@@ -422,11 +449,12 @@ def run_ingest(spark: SparkSession, folder: str, run_seq: int | None = None, wor
 
     The given readings and ledger_marks stay read-only snapshots of the store
     and ledger; new rows and marks are appended under ``work`` (by default a
-    fresh folder under the session's checkpoint folder).
+    fresh folder under the session's checkpoint folder). Runs that share ``work``
+    build on each other, and on its last ``ledger_compaction``.
     """
     work = work or work_dir(spark, "ingest")
     store, ledger = store_and_ledger(spark, folder, work)
-    r = ingest_request(spark, folder, run_seq)
+    r = planning.request_from_table(_table(spark, folder, "ingest_runs"), ledger.read(), run_seq)
     return ingest.incremental_ingest(
         spark,
         listing(spark, folder),
@@ -456,6 +484,11 @@ def ledger_upsert(spark: SparkSession, folder: str, run_seq: int | None = None)
     return ingest.ledger_upsert(ledger, marks)
 
 
+def archive_salvage(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings recovered from archives that no longer open, as far as their data goes."""
+    return salvage.archive_salvage(listing(spark, folder), _table(spark, folder, "ingest_runs"))
+
+
 def full_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the store from every logger file of the listing; returns the new store's rows."""
     runs = _table(spark, folder, "ingest_runs")
@@ -471,35 +504,51 @@ def store_repair(spark: SparkSession, folder: str) -> DataFrame:
     return store.repair(f"{work}/repaired").read()
 
 
-def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ledger's snapshot for later runs to go on from; returns its state and last run."""
+def event_withdrawal(spark: SparkSession, folder: str, event: str = "load_test_b") -> DataFrame:
+    """Write store and ledger anew without an event; returns the readings taken out."""
+    configure(spark)
+    work = work_dir(spark, "withdrawal")
+    return withdrawal.withdraw_event(*store_and_ledger(spark, folder, work), event, f"{work}/without").removed
+
+
+def ledger_compaction(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Compact the ledger under ``work``, so that later runs read only newer marks; returns its state and last run."""
     configure(spark)
-    work = work_dir(spark, "compaction")
-    _, ledger = store_and_ledger(spark, folder, work)
-    marks = ledger.compact(f"{work}/snapshot", f"{work}/later_marks").read()
+    _, ledger = store_and_ledger(spark, folder, work or work_dir(spark, "compaction"))
+    ledger.compact()
+    marks = ledger.read()
     last = marks.agg(F.max("run_seq")).first()[0]
     return events.ledger_current(marks).withColumn("snapshot_run", F.lit(last).cast("long"))
 
 
-def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every request after the ledger's last run, in order; rows tagged by run."""
-    store, ledger = store_and_ledger(spark, folder, work_dir(spark, "replay"))
+def replay(spark: SparkSession, folder: str) -> ingest.Replay:
+    """Run every request after the ledger's last run, in order, each on what the one before left."""
+    work = work_dir(spark, "replay")
+    store, ledger = store_and_ledger(spark, folder, work)
     last = ledger.read().agg(F.max("run_seq")).collect()[0][0]
-    requests = planning.requests_after(_table(spark, folder, "ingest_runs"), last)
-    replay = ingest.replay_runs(
+    runs = _table(spark, folder, "ingest_runs")
+    return ingest.replay_runs(
         spark,
         listing(spark, folder),
         _table(spark, folder, "plants"),
         _table(spark, folder, "event_windows"),
-        _table(spark, folder, "ingest_runs"),
+        runs,
         store,
         ledger,
-        requests,
+        planning.requests_after(runs, last),
+        Rejections(spark, f"{work}/rejections"),
     )
-    out = None
-    for seq, result in replay.results:
-        rows = result.appended.withColumn("appended_by", F.lit(seq).cast("long"))
-        out = rows if out is None else out.unionByName(rows)
-    if out is None:
-        out = store.read().limit(0).withColumn("appended_by", F.lit(None).cast("long"))
+
+
+def daily_ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every request after the ledger's last run, in order; rows tagged by run."""
+    out = table(spark, folder, "readings").limit(0).withColumn("appended_by", F.lit(None).cast("long"))
+    for seq, result in replay(spark, folder).results:
+        if result.batch is not None:  # other runs had nothing to read
+            out = out.unionByName(result.appended.withColumn("appended_by", F.lit(seq).cast("long")))
     return out
+
+
+def rejection_record(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that a replay of all later requests rejects, with the runs that then skipped them unread."""
+    return replay(spark, folder).record.state()

@@ -40,17 +40,24 @@ def window_readings(readings: DataFrame, ledger_marks: DataFrame, event_windows:
     return rows.where(F.col("timestamp").between(F.col("start_time"), F.col("end_time"))).drop("start_time", "end_time")
 
 
+def first_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, value): one reading's value text for each key.
+
+    Of several readings the first by id, file, unit and value counts, each ascending with nulls last.
+    """
+    order = [c for name in ("parameter_id", "source_file", "unit", "value") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("first")).select(*keys, "first.value")
+
+
 def event_cells(rows: DataFrame) -> DataFrame:
     """One row per event, machine and instant; ``cells`` holds its sensors' numbers by name.
 
-    Of several readings of one name at an instant the first by id, file, unit and value
-    counts, nulls last, even if it is not a number.
+    Of several readings of one name at an instant the first counts, even if it is not a number.
     """
     instant = [*TABLE, "timestamp"]
-    order = [c for name in ("parameter_id", "source_file", "unit", "value") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
     # Both groupings keep to the partitions of this one shuffle.
-    chosen = rows.repartition(*instant).groupBy(*instant, "parameter_name").agg(F.min(F.struct(*order)).alias("first"))
-    cell = F.struct("parameter_name", text_to_number(F.col("first.value")).alias("value"))
+    chosen = first_values(rows.repartition(*instant), *instant, "parameter_name")
+    cell = F.struct("parameter_name", text_to_number(F.col("value")).alias("value"))
     return chosen.select(*instant, cell.alias("cell")).groupBy(*instant).agg(F.array_sort(F.collect_list("cell")).alias("cells"))
 
 

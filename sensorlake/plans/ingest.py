@@ -23,6 +23,7 @@ from sensorlake.operators.intervals import overlap_join
 from sensorlake.operators.ledger import current_state
 from sensorlake.plans import discovery, logs, planning
 from sensorlake.plans.planning import IngestRequest, Plan
+from sensorlake.plans.rejections import Rejections, file_versions
 from sensorlake.plans.store import Ledger, Store, new_rows
 from sensorlake.session import materialize
 from sensorlake.sources.listing import under_folder
@@ -32,6 +33,9 @@ log = logging.getLogger(__name__)
 # Independent request groups of a replay that run at the same time.
 MAX_PARALLEL_GROUPS = 8
 
+# Rejected files that a run names in its log; all are in its result.
+LOGGED_FILES = 20
+
 
 @dataclass
 class Batch:
@@ -46,6 +50,7 @@ class Batch:
     rows: DataFrame  # first_file_wins: the batch offered to the store
     rejected: DataFrame
     marks: DataFrame
+    skipped: DataFrame | None = None  # rejected files that were on record and not read again
 
 
 def build_batch(
@@ -58,13 +63,21 @@ def build_batch(
     entries: DataFrame | None = None,
     discovered: DataFrame | None = None,
     windows: dict | None = None,
+    record: Rejections | None = None,
 ) -> Batch:
+    """Plan a request and read its pending files, but for those ``record`` knows to be unreadable."""
     plan = planning.plan_request(
         spark, listing, plants, event_windows, ledger_marks, r, entries, discovered, windows
     )
     pending = plan.pending
     # Pending files all lie under the request's folder: a prefix filter the scan can use.
-    tables = logs.file_tables(listing.where(under_folder(F.col("path"), r.folder)), pending, r.encoding)
+    inside = listing.where(under_folder(F.col("path"), r.folder))
+    skipped = None
+    if record is not None and not pending.isEmpty():
+        skipped = materialize(record.known(pending, inside, r.encoding), "skipped-files")
+        bad = skipped.select("source_file", logs.zip_key().alias("_zip"))
+        pending = pending.withColumn("_zip", logs.zip_key()).join(bad, ["source_file", "_zip"], "left_anti").drop("_zip")
+    tables = logs.file_tables(inside, pending, r.encoding)
     cells = logs.data_cells(tables)
     kept = logs.header_cleanup(tables)
     long_rows = logs.wide_to_long(cells, kept, pending)
@@ -72,13 +85,15 @@ def build_batch(
     winning = logs.winning_columns(kept, with_data, pending)
     rows = logs.first_file_wins(long_rows, winning)
     rejected = tables.rejected
+    if skipped is not None:
+        rejected = rejected.unionByName(skipped.select(*logs.FILE, "reason"))
     claimants = (
         kept.select("source_file", logs.zip_key().alias("_zip"))
         .distinct()
         .join(with_data.select("source_file", logs.zip_key().alias("_zip")), ["source_file", "_zip"], "left_semi")
     )
     marks = new_marks(plan, claimants, rejected, r)
-    return Batch(plan, tables, cells, kept, long_rows, winning, rows, rejected, marks)
+    return Batch(plan, tables, cells, kept, long_rows, winning, rows, rejected, marks, skipped)
 
 
 def sets_with_batch_rows(plan: Plan, claimants: DataFrame) -> DataFrame:
@@ -173,19 +188,21 @@ def incremental_ingest(
     discovered: DataFrame | None = None,
     windows: dict | None = None,
     problems: list | None = None,
+    record: Rejections | None = None,
 ) -> IngestResult:
     """Run one request against ``store`` and ``ledger``; returns what it wrote.
 
     The optional arguments carry work done once for many requests (see
     ``replay_runs``): archive entries, discovered files, event windows and
-    the request check.
+    the request check. With a ``record``, rejected files are recorded, and those
+    on record unchanged are skipped unread.
     """
     found = problems if problems is not None else request_problems(spark, event_windows, listing, r)
     for seq, problem, detail in found:
         log.warning("ingest request %s: %s %s", seq, problem, detail or "")
     problems = spark.createDataFrame(found, "run_seq long, problem string, detail string")
     batch = build_batch(
-        spark, listing, plants, event_windows, ledger.read(), r, entries, discovered, windows
+        spark, listing, plants, event_windows, ledger.read(), r, entries, discovered, windows, record
     )
     if batch.plan.pending.isEmpty():
         # Nothing to read: an absent store or ledger is still created, empty.
@@ -197,13 +214,18 @@ def incremental_ingest(
         return IngestResult(empty, no_marks, no_files, problems, batch)
     # Read from the per-file table, which is already staged.
     rejected = batch.rejected
-    for f in rejected.collect():
+    for f in rejected.limit(LOGGED_FILES).collect():
         log.warning("skipped file %s (archive %s): %s", f["source_file"], f["source_zip"], f["reason"])
+    if record is not None:
+        found = file_versions(batch.tables.rejected, listing).withColumn("_zip", logs.zip_key())
+        reasons = batch.tables.rejected.select("source_file", logs.zip_key().alias("_zip"), "reason")
+        record.append(found.join(reasons, ["source_file", "_zip"]), r.encoding, r.run_seq, skipped=False)
+        record.append(batch.skipped, r.encoding, r.run_seq, skipped=True)
     # The new rows are defined against the store about to be appended to: fix
     # them first. The marks derive only from the staged pending list and
     # per-file table, so they are the same before and after the ledger write.
     touched = batch.plan.pending.select(
-        "plant_code", "machine_code", F.to_date("start_time").alias("file_date")
+        "plant_code", "machine_code", F.to_date("start_time").alias("file_date"), "source_file"
     )
     appended = materialize(new_rows(batch.rows, store.read(), touched), "appended")
     marks = batch.marks
@@ -243,6 +265,7 @@ class Replay:
     results: list[tuple[int, IngestResult]]
     store: Store
     ledger: Ledger
+    record: Rejections | None = None
 
 
 def replay_runs(
@@ -254,6 +277,7 @@ def replay_runs(
     store: Store,
     ledger: Ledger,
     requests: list[IngestRequest],
+    record: Rejections | None = None,
 ) -> Replay:
     """Run requests in order, each on the store and ledger the previous one left.
 
@@ -265,7 +289,7 @@ def replay_runs(
     from sensorlake.sources import archives
 
     if not requests:
-        return Replay([], store, ledger)
+        return Replay([], store, ledger, record)
     seqs = [r.run_seq for r in requests]
     runs = spark.createDataFrame(
         [(r.run_seq, r.folder, r.name_patterns, r.started_micros) for r in requests],
@@ -280,7 +304,7 @@ def replay_runs(
     groups = independent_groups(requests, discovered)
     active = runs_with_overlap(spark, discovered, plants, requests, windows)
 
-    def run_group(members: list[IngestRequest], g_store: Store, g_ledger: Ledger):
+    def run_group(members: list[IngestRequest], g_store: Store, g_ledger: Ledger, g_record: Rejections | None):
         out = []
         for r in members:
             if r.run_seq not in active:
@@ -294,27 +318,28 @@ def replay_runs(
             mine = discovered.where(F.col("run_seq") == F.lit(r.run_seq)).drop("run_seq")
             result = incremental_ingest(
                 spark, seen, plants, event_windows, ingest_runs, g_store, g_ledger, r,
-                entries=entries, discovered=mine, windows=windows, problems=found,
+                entries=entries, discovered=mine, windows=windows, problems=found, record=g_record,
             )
             log.info("replayed run %s", r.run_seq)
             out.append((r.run_seq, result))
         return out
 
     if len(groups) == 1:
-        return Replay(run_group(groups[0], store, ledger), store, ledger)
+        return Replay(run_group(groups[0], store, ledger, record), store, ledger, record)
     # Independent folders run side by side, each appending to its own store and
     # ledger location (one writer per location), read together afterwards.
     work = []
     for i, members in enumerate(groups):
         g_store = Store(spark, store.snapshots, f"{store.append_to}-group{i}")
         g_ledger = Ledger(spark, ledger.snapshots, f"{ledger.append_to}-group{i}")
-        work.append((members, g_store, g_ledger))
+        work.append((members, g_store, g_ledger, record and record.part(f"group{i}")))
     with ThreadPoolExecutor(max_workers=min(len(work), MAX_PARALLEL_GROUPS)) as pool:
         done = list(pool.map(lambda w: run_group(*w), work))
     results = sorted((pair for part in done for pair in part), key=lambda p: p[0])
     final_store = Store(spark, store.snapshots + tuple(w[1].append_to for w in work), store.append_to)
     final_ledger = Ledger(spark, ledger.snapshots + tuple(w[2].append_to for w in work), ledger.append_to)
-    return Replay(results, final_store, final_ledger)
+    final_record = record and Rejections(spark, *record.locations, *(w[3].locations[-1] for w in work))
+    return Replay(results, final_store, final_ledger, final_record)
 
 
 def runs_with_overlap(

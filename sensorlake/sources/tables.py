@@ -15,25 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake import schemas
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, location: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file, or a folder with any data file (not only markers), lies at ``location``."""
+    fs, path = _file_system(spark, location)
     if not fs.exists(path):
         return False
     if fs.getFileStatus(path).isDirectory():
-        # A folder counts once it holds any data file (not only markers).
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if not name.startswith("_") and not name.startswith("."):
-                return True
-        return False
+        names = (status.getPath().getName() for status in fs.listStatus(path))
+        return any(not name.startswith(("_", ".")) for name in names)
     return True
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """Names of the folders in ``location``; none if it does not exist."""
+    fs, path = _file_system(spark, location)
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+
+
 def read_parquet(spark: SparkSession, schema, locations: Iterable[str]) -> DataFrame:
     """Union of the existing locations, read with ``schema``; empty if none exist."""
-    found = [loc for loc in locations if loc and _exists(spark, loc)]
+    found = [loc for loc in locations if loc and exists(spark, loc)]
     if not found:
         return spark.createDataFrame([], schema)
     frames = [spark.read.schema(schema).parquet(loc) for loc in found]

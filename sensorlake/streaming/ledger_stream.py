@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas
 from sensorlake.operators.ledger import KEY, state_from_partials, state_partials
 from sensorlake.streaming.batches import batch_path
-from sensorlake.sources.tables import _exists
+from sensorlake.sources.tables import exists
 
 
 def start(
@@ -48,7 +48,7 @@ def start(
 
 def current(spark: SparkSession, sink: str) -> DataFrame:
     """Current state per (source_file, event) from the log of emitted partials."""
-    if not _exists(spark, sink):
+    if not exists(spark, sink):
         return spark.createDataFrame([], schemas.LEDGER_MARKS).select(*schemas.LEDGER_STATE_COLUMNS)
     log = spark.read.option("basePath", sink).parquet(sink).drop("batch")
     merged = log.groupBy(*KEY).agg(F.min("first").alias("first"), F.min("best").alias("best"))

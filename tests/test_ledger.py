@@ -64,10 +64,13 @@ def test_compacted_log_goes_on_like_the_whole_log(spark, tmp_path):
     ledger = Ledger(spark, (), str(tmp_path / "log"))
     seen = []
     # Marks arrive in any order of runs, and each compaction starts from the one before.
-    for turn, part in enumerate((marks[:150], marks[150:290], marks[290:])):
+    for part in (marks[:150], marks[150:290], marks[290:]):
         ledger.append(spark.createDataFrame(part, schemas.LEDGER_MARKS))
         seen += part
-        ledger = ledger.compact(str(tmp_path / f"snapshot{turn}"), str(tmp_path / f"log{turn}"))
+        newer = len(ledger.read().inputFiles())
+        ledger.compact()
+        ledger = Ledger(spark, (), str(tmp_path / "log"))  # a later job opens the ledger anew
+        assert len(ledger.read().inputFiles()) <= newer
         kept = ledger.read().collect()
         assert {tuple(r) for r in current_state(ledger.read()).collect()} == _sequential(seen)
         assert len(kept) <= 9 and max(r.run_seq for r in kept) == max(m[5] for m in seen)
