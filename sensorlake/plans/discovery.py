@@ -77,18 +77,16 @@ def rejected_names(names: DataFrame) -> DataFrame:
 
 
 def discover(
-    listing: DataFrame, folder: str, patterns: list[str], entries: DataFrame | None = None
+    listing: DataFrame, folder: str, patterns: list[str], entries: DataFrame | None = None, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """Logger files a request sees under ``folder`` whose names match ``patterns`` and parse.
 
     Columns: source_file, source_zip, internal_path, file_name, modified,
-    plant_code, machine_code, start_time, sensor_type, prefix.
+    plant_code, machine_code, start_time, sensor_type, prefix, and the listing's text
+    columns named in ``carried``.
     ``entries`` may hold ``archives.archive_entries`` computed earlier for a
     superset of the listing; only archives present in ``listing`` are used.
     """
-    if not patterns:
-        names = candidate_names(listing.limit(0), archives.archive_entries(listing.limit(0)))
-        return with_name_fields(names).drop("_matched")
     scoped = listing.where(under_folder(F.col("path"), folder))
     loose = scoped.where(has_suffix(F.col("path"), ".csv") & matches_any(base_name("path"), patterns))
     loose = loose.select(
@@ -97,14 +95,15 @@ def discover(
         F.lit(None).cast("string").alias("internal_path"),
         base_name("path").alias("file_name"),
         "modified",
+        *carried,
     )
     if entries is None:
-        entries = archives.archive_entries(scoped)
+        entries = archives.archive_entries(scoped if patterns else scoped.where(F.lit(False)), *carried)
     else:
         visible = scoped.select(F.col("path").alias("source_zip"))
         entries = entries.join(visible, "source_zip", "left_semi")
     members = (
-        archives.zip_members(entries)
+        archives.zip_members(entries, *carried)
         .where(matches_any(F.col("internal_path"), patterns))
         .select(
             F.col("internal_path").alias("source_file"),
@@ -112,6 +111,7 @@ def discover(
             "internal_path",
             base_name("internal_path").alias("file_name"),
             F.lit(None).cast("timestamp").alias("modified"),
+            *carried,
         )
     )
     files = with_name_fields(loose.unionByName(members))
