@@ -54,21 +54,32 @@ def piece_starts(block: Block) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes text columns; remembers up to ``remembered`` pieces between blocks."""
+    """Encodes text columns; remembers about ``remembered`` pieces between blocks, those met again first."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.first = np.zeros(1, np.int64)
+        self.blocks = np.zeros(0, np.uint16)  # in how many blocks each piece was met, up to 1000
+
+    def _forget(self) -> None:
+        """Keep the pieces that most blocks share, half of what may be remembered at most."""
+        least = 2
+        while (kept := self.blocks >= least).sum() > self.remembered // 2:
+            least += 1
+        places = np.flatnonzero(kept)
+        lengths = np.diff(self.first)
+        self.ids = self.ids[np.repeat(kept, lengths)]
+        self.first = np.concatenate([[0], np.cumsum(lengths[places])])
+        pieces = list(self.known)
+        self.known = {pieces[k]: n for n, k in enumerate(places.tolist())}
+        self.blocks = np.ones(len(places), np.uint16)
 
     def _learn(self, pieces: list[bytes]) -> None:
         ids, lengths = [self.ids], []
@@ -80,6 +91,7 @@ class Encoder:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.ids = np.concatenate(ids)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(lengths))])
+        self.blocks = np.concatenate([self.blocks, np.zeros(len(pieces), np.uint16)])
 
     def pieces(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's pieces as numbers of remembered pieces, and where each starts."""
@@ -94,6 +106,7 @@ class Encoder:
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
         numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.blocks[numbers] = np.minimum(self.blocks[numbers] + 1, 1000)
         return numbers[column.indices.to_numpy()], starts
 
     def counts(self, texts: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
