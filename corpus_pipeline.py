@@ -26,9 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
+    """The first document of every group of near duplicates, and one row of each document."""
     found = similar_texts(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(beside(stage(found, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(beside(stage(found.distinct(), "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
+    # Few tables repeat a key, so only those rows are gathered.
+    repeated = stage(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-keys")
+    if repeated.isEmpty():
+        return kept
+    several = kept.join(beside(repeated), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    one = several.groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*")
+    return kept.join(beside(repeated), "doc_id", "left_anti").select(docs.columns).unionByName(one)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def repeated_groups(readings: DataFrame, keys: list[str], min_rows: int = 2):
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") >= min_rows)
     )
+    groups = materialize(groups, "repeated-groups")  # counted once, and of a known size for the joins
     probe = groups.select(*[F.col(k).alias("_g_" + k) for k in keys])
     cond = None
     for k in keys:
