@@ -28,6 +28,9 @@ from sensorlake.sources.folders import locate
 
 TABLE = ["event", "plant_code", "machine_code"]
 
+# Rows that a task turns into a wide table at a time.
+ROWS_AT_ONCE = 16_384
+
 # Characters that a folder named column=value writes as % and two hex digits.
 _RESERVED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -83,6 +86,19 @@ def _wide(rows: pa.Table, names: list[str]) -> pa.Table:
     return pa.table([rows["timestamp"], *(pa.array(n, mask=e) for n, e in zip(numbers, empty))], [time, *names])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches in tables of some size, as each table becomes row groups of its own."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= ROWS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _write_tables(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Write sorted rows to the tables they belong to; gives the rows written to each.
 
@@ -100,8 +116,7 @@ def _write_tables(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 writer.close()
                 store.move(f"{folder}/.{context.taskAttemptId()}-{part}", f"{folder}/{part}")
 
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for table in _gathered(batches):
             keys = list(zip(*(table[c].to_pylist() for c in TABLE)))
             starts = [k for k in range(len(keys)) if k == 0 or keys[k] != keys[k - 1]]
             for start, stop in pairwise([*starts, len(keys)]):
@@ -131,7 +146,9 @@ def write_datasets(cells: DataFrame, rows: DataFrame, root: str) -> DataFrame:
     Returns the number of rows of each table.
     """
     catalog = rows.select(*TABLE, "parameter_name", "parameter_id", "unit").distinct()
-    catalog.repartition(*TABLE).sortWithinPartitions("parameter_name").write.partitionBy(*TABLE).parquet(f"{root}/catalog")
+    # Each table's catalog is a file: the number of files makes the work, not their bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    catalog.repartition(tasks, *TABLE).sortWithinPartitions("parameter_name").write.partitionBy(*TABLE).parquet(f"{root}/catalog")
     names = cells.select(*TABLE, F.explode("cells.parameter_name").alias("name")).groupBy(*TABLE).agg(F.array_sort(F.collect_set("name")).alias("names"))
     order = [*TABLE, "timestamp"]
     dealt = cells.join(names, TABLE).repartitionByRange(*order).sortWithinPartitions(*order)

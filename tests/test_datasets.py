@@ -1,7 +1,7 @@
 """Event datasets against plain Python, the written tables, and partition filters of event queries."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
@@ -102,3 +102,16 @@ def test_event_queries_skip_partitions(spark, small, tmp_path):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert all(c in filters for c in schemas.STORE_PARTITIONS)
     assert sorted(map(repr, rows.collect())) == sorted(map(repr, jobs.event_readings(spark, small).collect()))
+
+
+def test_a_table_is_written_in_few_row_groups(spark, tmp_path):
+    # Readings are made up for the test.
+    name, noon = "AB#101211124000000_Cond.csv", datetime(2024, 11, 21, 12)
+    times = [noon + timedelta(seconds=k) for k in range(400)]
+    readings = spark.createDataFrame([reading(name, t, "Flow", "1") for t in times], schemas.READINGS)
+    marks = spark.createDataFrame([(name, None, "trial", noon, times[-1], 1, 0)], schemas.LEDGER_MARKS)
+    windows = spark.createDataFrame([("trial", None, noon, times[-1])], schemas.EVENT_WINDOWS)
+    datasets.event_datasets(readings, marks, windows, str(tmp_path))
+    parts = [pq.ParquetFile(p) for p in (tmp_path / "tables").rglob("*.parquet")]
+    assert sum(p.metadata.num_rows for p in parts) == 400
+    assert all(p.metadata.num_row_groups == 1 for p in parts)
