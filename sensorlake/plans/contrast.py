@@ -34,7 +34,8 @@ def event_sensor_contrast(readings: DataFrame, ledger_marks: DataFrame, event_wi
     finite numbers count. Readings are reduced to how often each number occurs before any
     event is looked at; what lies outside an event is all less what lies in its window.
     """
-    rows = readings.where("timestamp IS NOT NULL").select(*schemas.READING_COLUMNS).distinct()
+    # Equal rows are of one file, and the rows of a file, kept together, compress well in the shuffle.
+    rows = readings.where("timestamp IS NOT NULL").select(*schemas.READING_COLUMNS).repartition("source_file").distinct()
     number = text_to_number(F.col("value"))
     rows = rows.select(*SENSOR, "timestamp", "source_file", number.alias("number")).where(F.abs("number") < float("inf"))
     # Minus zero and zero are one number.
