@@ -122,8 +122,10 @@ HAVING count(*) >= 2
 
 def store_duplicate_rows(readings: DataFrame) -> DataFrame:
     """Distinct store rows occurring more than once (nulls equal)."""
+    # Equal rows are of one file, and the rows of a file, kept together, compress well in the shuffle.
     return (
-        readings.groupBy(*schemas.READING_COLUMNS)
+        readings.repartition("source_file")
+        .groupBy(*schemas.READING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
