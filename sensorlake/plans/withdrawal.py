@@ -38,6 +38,6 @@ def withdraw_event(store: Store, ledger: Ledger, event: str, path: str) -> Withd
     rows = store.read()
     removed = rows.where(partition_filter(files)).join(files, "source_file", "left_semi").select(*schemas.READING_COLUMNS)
     new_store, new_ledger = Store(store.spark, (), f"{path}/readings"), Ledger(store.spark, (), f"{path}/ledger_marks")
-    new_store.append(rows.join(files, "source_file", "left_anti"))
+    new_store.fill(rows.join(files, "source_file", "left_anti"))
     new_ledger.append(marks.where(~F.col("event").eqNullSafe(F.lit(event))))
     return Withdrawal(removed, new_store, new_ledger)
