@@ -8,7 +8,7 @@ tables registered as views under their names; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
@@ -17,47 +17,25 @@ from sensorlake.functions.text import text_to_number
 from sensorlake.session import materialize
 
 
-def repeated_groups(readings: DataFrame, keys: list[str], min_rows: int = 2):
-    """Groups of ``keys`` with at least ``min_rows`` rows, and the rows of those groups.
+def repeated_rows(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that share ``keys`` with another row, nulls equal.
 
-    Almost every group holds one row, so counting first (a plain partial
-    aggregation) and computing distinct counts only over the rows of repeated
-    groups avoids expanding the whole store for each distinct aggregate.
-    Keys compare null-safe, as in GROUP BY.
+    Almost every group holds one row, so distinct values are gathered of these rows only. They stay
+    where the one shuffle brought them, however many they are.
     """
-    groups = (
-        readings.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") >= min_rows)
-    )
-    groups = materialize(groups, "repeated-groups")  # counted once, and of a known size for the joins
-    probe = groups.select(*[F.col(k).alias("_g_" + k) for k in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col("_g_" + k))
-        cond = c if cond is None else cond & c
-    rows = readings.join(probe, cond, "left_semi")
-    return groups, rows
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col("_r_" + k))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*["_r_" + k for k in keys])
+    n_rows = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return readings.withColumn("_n_rows", n_rows).where(F.col("_n_rows") > 1).drop("_n_rows")
 
 
 def pivot_conflicts(readings: DataFrame) -> DataFrame:
     """(plant, machine, timestamp, name) held by two or more rows; they make a pivot fail."""
     keys = ["plant_code", "machine_code", "timestamp", "parameter_name"]
-    groups, rows = repeated_groups(readings, keys)
-    stats = rows.groupBy(*keys).agg(
-        F.countDistinct("parameter_id").alias("n_ids"),
-        F.countDistinct("source_file").alias("n_files"),
+    rows = repeated_rows(readings.select(*keys, "parameter_id", "source_file"), keys)
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.size(F.collect_set("parameter_id")).cast("long").alias("n_ids"),
+        F.size(F.collect_set("source_file")).cast("long").alias("n_files"),
     )
-    return _join_null_safe(groups, stats, keys).select(*keys, "n_rows", "n_ids", "n_files")
 
 
 PIVOT_CONFLICTS_SQL = """
@@ -145,7 +123,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     keys = ["source_file", "timestamp", "parameter_id"]
     has_null = F.max(F.col("value").isNull())
     # Two distinct values need two rows: only repeated groups are examined.
-    _, rows = repeated_groups(readings.where(F.col("timestamp").isNotNull()), keys)
+    rows = repeated_rows(readings.where(F.col("timestamp").isNotNull()).select(*keys, "value"), keys)
     return (
         rows.groupBy(*keys)
         .agg(

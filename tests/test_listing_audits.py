@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from sensorlake import schemas
-from sensorlake.plans import discovery, events, logs, planning
+from sensorlake.plans import audits, discovery, events, logs, planning
 from sensorlake.sources import archives
 from tests import logfixtures as fx
 from tests.test_datasets import reading
@@ -80,3 +80,14 @@ def test_readings_carry_every_event_of_their_file(spark):
     catalog = events.event_sensor_catalog(readings, marks, windows, "E").collect()
     assert [(r.parameter_name, r.n_readings, r.n_numeric) for r in catalog] == [("a", 2, 2)]
     assert events.event_window_readings(readings, marks, windows.where(F.lit(False)), "E").count() == 0
+
+
+def test_pivot_conflicts_shuffle_the_store_once(spark):
+    """However many conflicts there are: joins with them would shuffle the store again."""
+    at = datetime(2024, 11, 21, 1)
+    # Readings are made up for the test.
+    rows = [reading("AB#101211124000000_Cond.csv", at, "Flow", "1", parameter_id=i) for i in ("P1", "P2", "P2")]
+    found = audits.pivot_conflicts(spark.createDataFrame(rows, schemas.READINGS))
+    assert [(r.n_rows, r.n_ids, r.n_files) for r in found.collect()] == [(3, 2, 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
