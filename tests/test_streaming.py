@@ -76,6 +76,8 @@ def test_stream_stop_restart_and_replayed_batch(spark, tmp_path):
     l2 = current_state(ingest_stream.ledger_marks(spark, p2))
     assert _rows(l1) == _rows(l2)
     assert l1.count() == 3
+    # Sets are looked up in the list of arrived files; a state store would cost hundreds of tasks a micro-batch.
+    assert not (parts / "ckpt" / "state").exists()
 
 
 def test_ledger_stream_any_grouping(spark, tmp_path):
