@@ -51,6 +51,12 @@ def test_cond_and_vib_files(spark):
     assert b.rejected.count() == 0
 
 
+def test_columns_are_chosen_before_records_are_unpivoted(spark):
+    b = _batch(spark, {fx.COND_PATH: fx.COND.encode(), fx.VIB_PATH: fx.VIB.encode()})
+    plan = b.rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join")  # the last step comes first
+
+
 def test_ingest_then_repeat_then_extract(spark, tmp_path):
     files = {fx.COND_PATH: fx.COND.encode(), fx.VIB_PATH: fx.VIB.encode()}
     listing = fx.listing(spark, files)
