@@ -19,16 +19,25 @@ def aligned_file_sets(readings: DataFrame) -> DataFrame:
     Texts and nulls never replace a number. Several numbers of a sensor at one instant:
     the first by id, file, unit and text counts. Rows without a time are left out.
     """
-    rows = readings.where(F.col("timestamp").isNotNull()).withColumn("prefix", prefix_of(base_name("source_file")))
-    numbers = rows.withColumn("number", text_to_number(F.col("value"))).where(F.col("number").isNotNull())
-    first = F.min(F.struct("parameter_id", "source_file", "unit", "value", "number"))["number"]
-    numbers = numbers.groupBy("prefix", "parameter_name", "timestamp").agg(first.alias("value"))
-    instants = rows.select("prefix", "timestamp").distinct()
-    sensors = numbers.select("prefix", "parameter_name").distinct()
-    # One row per cell of the result; a set without numbers keeps its instants.
-    grid = instants.join(sensors, "prefix", "left").join(numbers, ["prefix", "parameter_name", "timestamp"], "left")
-    read = F.when(F.col("value").isNotNull(), F.struct("value", F.col("timestamp").alias("read_at")))
-    so_far = Window.partitionBy("prefix", "parameter_name").orderBy("timestamp")
-    latest = grid.withColumn("latest", F.last(read, ignorenulls=True).over(so_far))
-    cell = F.when(F.col("latest").isNotNull(), F.struct("parameter_name", "latest.value", "latest.read_at"))
-    return latest.groupBy("prefix", "timestamp").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    number = text_to_number(F.col("value"))
+    rows = readings.where(F.col("timestamp").isNotNull()).select(
+        prefix_of(base_name("source_file")).alias("prefix"),
+        "timestamp",
+        "parameter_name",
+        F.struct("parameter_id", "source_file", "unit", "value", number.alias("number")).alias("read"),
+    )
+    # The only shuffle: all steps below work within a set.
+    first = F.min(F.when(F.col("read.number").isNotNull(), F.col("read")))["number"]
+    cells = rows.repartition("prefix").groupBy("prefix", "timestamp", "parameter_name").agg(first.alias("value"))
+    # Instants are numbered, and each number holds from its own to the one before the sensor's next.
+    in_set, sensor = Window.partitionBy("prefix"), Window.partitionBy("prefix", "parameter_name", F.col("value").isNull())
+    cells = cells.withColumn("at", F.dense_rank().over(in_set.orderBy("timestamp"))).withColumn("last", F.max("at").over(in_set))
+    until = F.coalesce(F.lead("at").over(sensor.orderBy("timestamp")) - 1, "last")
+    held = cells.withColumn("until", F.when(F.col("value").isNull(), F.col("at")).otherwise(until))
+    shown = held.select("*", F.explode(F.sequence("at", "until")).alias("instant"))
+    cell = F.when(F.col("value").isNotNull(), F.struct("parameter_name", "value", F.col("timestamp").alias("read_at")))
+    return (
+        shown.groupBy("prefix", "instant")
+        .agg(F.max("timestamp").alias("timestamp"), F.array_sort(F.collect_list(cell)).alias("cells"))
+        .select("prefix", "timestamp", "cells")
+    )

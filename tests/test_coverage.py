@@ -76,3 +76,9 @@ def test_aligned_file_sets(spark):
         ("08", at(8, 4)): [("a", 2.0, at(8, 4)), b],
         ("09", at(9)): [],
     }
+
+
+def test_alignment_shuffles_readings_once(spark):
+    rows = spark.createDataFrame([reading(at(8), "a", "1")], schemas.READINGS)
+    plan = aligned_file_sets(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
