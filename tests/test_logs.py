@@ -57,6 +57,19 @@ def test_columns_are_chosen_before_records_are_unpivoted(spark):
     assert plan.index("Generate inline") < plan.index("Join")  # the last step comes first
 
 
+def test_ingest_writes_one_file_per_store_partition(spark, tmp_path):
+    files = {fx.VIB_PATH.replace("Vib", f"Vib_{i}"): fx.VIB.replace("V1", f"V{i}").encode() for i in range(6)}
+    args = spark, fx.listing(spark, files), fx.plants(spark), fx.event_windows(spark), fx.ingest_runs(spark)
+    ledger = Ledger(spark, (), str(tmp_path / "ledger"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # small tables would be written by one task
+    try:
+        ingest.incremental_ingest(*args, Store(spark, (), str(tmp_path / "store")), ledger, _request())
+    finally:
+        spark.conf.set(merging, "true")
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) == 1
+
+
 def test_ingest_then_repeat_then_extract(spark, tmp_path):
     files = {fx.COND_PATH: fx.COND.encode(), fx.VIB_PATH: fx.VIB.encode()}
     listing = fx.listing(spark, files)
