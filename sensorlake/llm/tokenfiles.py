@@ -30,7 +30,7 @@ from sensorlake.llm.textblocks import text_blocks
 from sensorlake.llm.tokens import encoder
 
 #: Text bytes in a block; a longer text has a block of its own.
-BLOCK_TEXT_BYTES = 2 << 20
+BLOCK_TEXT_BYTES = 4 << 20
 SCALE_BITS = 20
 LANES = 4096
 #: Steps between checkpoints: each step codes one id per lane.
@@ -124,12 +124,16 @@ def decode(coded: bytes, checkpoints: bytes, count: int, frequencies: bytes, par
 
 
 def _planes(ids: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes...: packs better than whole ids."""
-    return np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """All first bytes, then all second bytes... up to the last that is ever set: packs better than whole ids."""
+    width = max(1, (int(ids.max(initial=0)).bit_length() + 7) // 8)
+    return np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width].T).tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _from_planes(data: pa.Scalar, count: int) -> np.ndarray:
+    ids = np.zeros((count, 4), np.uint8)
+    if count:
+        ids.T[: len(data.as_buffer()) // count] = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, count)
+    return ids.view("<u4").ravel()
 
 
 def write_token_files(
@@ -143,12 +147,17 @@ def write_token_files(
     source = frame.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     columns = f"shard int, block int, before long, keys array<{kind}>, lengths array<long>"
+    id_counts = np.dtype([("id", "<u4"), ("n", "<u4")])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = encoder(tokenizer).encode
         shard, before = TaskContext.get().partitionId(), 0
         for number, block in enumerate(text_blocks(batches, size=BLOCK_TEXT_BYTES)):
             ids, first = run(block["text"], end_id)
+            times = np.bincount(ids)
+            seen = np.flatnonzero(times)
+            used = np.empty(len(seen), id_counts)
+            used["id"], used["n"] = seen, times[seen]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([shard], pa.int32()),
@@ -156,28 +165,30 @@ def write_token_files(
                     pa.array([before]),
                     pa.array([block["key"].to_pylist()], pa.list_(key_type)),
                     pa.array([np.diff(first)]),
+                    pa.array([used.tobytes()], pa.binary()),
                     pa.array([_planes(ids)], pa.binary()),
                 ],
-                ["shard", "block", "before", "keys", "lengths", "planes"],
+                ["shard", "block", "before", "keys", "lengths", "used", "planes"],
             )
             before += len(ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for planes in batch.column("planes"):
-                more = np.bincount(_from_planes(planes.as_py()), minlength=len(total))
-                more[: len(total)] += total
-                total = more
+            for data in batch.column("used"):
+                used = np.frombuffer(data.as_buffer(), id_counts)
+                if len(used) and used["id"][-1] >= len(total):
+                    total = np.append(total, np.zeros(used["id"][-1] + 1 - len(total), np.int64))
+                total[used["id"]] += used["n"]
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     key_type = _arrow_type(source, "key")
     ordered = source.repartitionByRange(partitions(frame), "key").sortWithinPartitions("key")
-    staged = stage(ordered.mapInArrow(encode, f"{columns}, planes binary"), "token-ids")
+    staged = stage(ordered.mapInArrow(encode, f"{columns}, used binary, planes binary"), "token-ids")
     spark = frame.sparkSession
     # At most one row per id of the vocabulary.
-    counts = staged.select("planes").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = staged.select("used").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     dense = np.zeros(max((r.id for r in counts), default=0) + 1, np.int64)
     for r in counts:
         dense[r.id] = r.n
@@ -191,7 +202,7 @@ def write_token_files(
         for batch in batches:
             for row in range(batch.num_rows):
                 part = batch.slice(row, 1)
-                ids = _from_planes(part.column("planes")[0].as_py())
+                ids = _from_planes(part.column("planes")[0], sum(part.column("lengths")[0].as_py()))
                 coded, checkpoints = code(ids, shared.value)
                 kept = ["shard", "block", "before", "keys", "lengths"]
                 yield pa.RecordBatch.from_arrays(
@@ -204,7 +215,7 @@ def write_token_files(
                     [*kept, "code", "checkpoints", "crc32"],
                 )
 
-    blocks = staged.mapInArrow(compress, f"{columns}, code binary, checkpoints binary, crc32 long")
+    blocks = staged.drop("used").mapInArrow(compress, f"{columns}, code binary, checkpoints binary, crc32 long")
     blocks.write.partitionBy("shard").parquet(f"{path}/blocks")
 
 

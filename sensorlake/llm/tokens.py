@@ -13,17 +13,26 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sensorlake.llm.textblocks import NOT_ALNUM, Block, as_block
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Text bytes in a block to encode.
 ENCODE_BYTES = 4 << 20
 
 #: Pieces in one call of the tokenizer, whose results take far more memory than their ids.
-LEARNED_AT_ONCE = 4096
+LEARNED_AT_ONCE = 1024
+
+#: Memory for remembered pieces, and what each takes besides its bytes and ids.
+REMEMBERED_BYTES = 24 << 20
+PIECE_BYTES = 18
 
 #: First bytes of characters that are surely not white space (two and three byte
 #: white space starts with C2, E1, E2 or E3).
@@ -53,46 +62,84 @@ def piece_starts(block: Block) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
+def _spelled_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer keeps every byte; else None."""
+    from tokenizers.decoders import ByteLevel
+
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, ByteLevel):
+        return None
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    spelled = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+    for token, number in vocabulary.items():
+        spelled[number] = len(token)  # one character for each byte
+    return spelled
+
+
 class Encoder:
-    """Encodes text columns; remembers about ``remembered`` pieces between blocks, those met again first."""
+    """Encodes text columns; remembers pieces between blocks, those met again first.
+
+    What is remembered takes about ``remembered`` bytes, so long pieces, as of scripts
+    without spaces, are fewer.
+    """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = REMEMBERED_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.spelled = _spelled_bytes(self.tokenizer)
         self.remembered = remembered
-        self.known: dict[bytes, int] = {}
+        self.known = pa.array([], pa.large_binary())
         self.ids = np.zeros(0, np.uint32)
         self.first = np.zeros(1, np.int64)
         self.blocks = np.zeros(0, np.uint16)  # in how many blocks each piece was met, up to 1000
 
+    def _sizes(self) -> np.ndarray:
+        """Bytes that each piece takes."""
+        return PIECE_BYTES + pc.binary_length(self.known).to_numpy() + 4 * np.diff(self.first)
+
     def _forget(self) -> None:
         """Keep the pieces that most blocks share, half of what may be remembered at most."""
-        least = 2
-        while (kept := self.blocks >= least).sum() > self.remembered // 2:
-            least += 1
-        places = np.flatnonzero(kept)
+        taken = np.bincount(self.blocks, self._sizes(), 1001)[::-1].cumsum()[::-1]  # by pieces in so many blocks or more
+        kept = self.blocks >= max(2, int((taken > self.remembered // 2).sum()))
         lengths = np.diff(self.first)
         self.ids = self.ids[np.repeat(kept, lengths)]
-        self.first = np.concatenate([[0], np.cumsum(lengths[places])])
-        pieces = list(self.known)
-        self.known = {pieces[k]: n for n, k in enumerate(places.tolist())}
-        self.blocks = np.ones(len(places), np.uint16)
+        self.first = np.concatenate([[0], np.cumsum(lengths[kept])])
+        self.known = self.known.filter(pa.array(kept))
+        self.blocks = np.ones(len(self.known), np.uint16)
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: pa.LargeBinaryArray) -> None:
         ids, lengths = [self.ids], []
         for k in range(0, len(pieces), LEARNED_AT_ONCE):
-            texts = [p.decode("utf-8", "replace") for p in pieces[k : k + LEARNED_AT_ONCE]]
-            lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths.append(np.fromiter(map(len, lists), np.int64, len(lists)))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+            part = pieces[k : k + LEARNED_AT_ONCE]
+            texts = [p.decode("utf-8", "replace") for p in part.to_pylist()]
+            found = self._encode_together(texts, np.cumsum(pc.binary_length(part).to_numpy()))
+            if found is None:
+                lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                found = np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists))
+            ids.append(found[0])
+            lengths.append(found[1])
+        self.known = pa.concat_arrays([self.known, pieces])
         self.ids = np.concatenate(ids)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.concatenate(lengths))])
         self.blocks = np.concatenate([self.blocks, np.zeros(len(pieces), np.uint16)])
 
+    def _encode_together(self, texts: list[str], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of all texts and how many each has, told apart by the bytes that ids spell; None if they don't fit.
+
+        One result for many texts takes far less time than one for each.
+        """
+        if self.spelled is None:
+            return None
+        whole = self.tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(whole.ids, np.uint32)
+        places = np.concatenate([[0], np.cumsum(self.spelled[ids])])
+        stops = np.searchsorted(places, ends)
+        if places[-1] != ends[-1] or (places[stops] != ends).any():
+            return None
+        return ids, np.diff(stops, prepend=0)
+
     def pieces(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's pieces as numbers of remembered pieces, and where each starts."""
         starts = piece_starts(block)
@@ -100,12 +147,13 @@ class Encoder:
         column = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(block.data)]
         ).dictionary_encode()
-        distinct = column.dictionary.to_pylist()
-        if len(self.known) > self.remembered:
+        if self._sizes().sum() > self.remembered:
             self._forget()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        numbers = pc.fill_null(pc.index_in(column.dictionary, self.known), -1).to_numpy().astype(np.int64)
+        new = numbers < 0
+        if new.any():
+            numbers[new] = np.arange(len(self.known), len(self.known) + new.sum())
+            self._learn(column.dictionary.filter(pa.array(new)))
         self.blocks[numbers] = np.minimum(self.blocks[numbers] + 1, 1000)
         return numbers[column.indices.to_numpy()], starts
 
@@ -122,8 +170,9 @@ class Encoder:
         lengths = (self.first[1:] - self.first[:-1])[numbers]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         first = ends[np.searchsorted(starts, block.offsets)]
-        source = np.repeat(self.first[numbers] - ends[:-1], lengths)
-        source += np.arange(ends[-1])
+        # An Arrow text column holds less than 2 GB, so places fit 32 bits.
+        source = np.repeat((self.first[numbers] - ends[:-1]).astype(np.int32), lengths)
+        source += np.arange(ends[-1], dtype=np.int32)
         texts_before = np.arange(len(first))
         ids = np.full(ends[-1] + len(first) - 1, end_id, np.uint32)
         place = np.ones(len(ids), dtype=bool)

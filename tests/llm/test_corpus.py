@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,6 +21,7 @@ from sensorlake.llm import (
     similarity,
     tokencounts,
     tokenfiles,
+    tokens,
     urls,
 )
 
@@ -210,6 +212,19 @@ def test_token_files_round_trip(spark, documents, empty, tmp_path):
     assert tokenfiles.read_token_files(spark, str(tmp_path / "b")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_pieces_take_bounded_memory(name):
+    path, encode = tokenizer(name)
+    run = tokens.Encoder(path, remembered=50_000)
+    for seed in range(12):
+        # Without spaces, so every text is one long piece; the last ones come again.
+        texts = ["x".join(words(60, 100 * seed + k)) for k in range(40)] + ["short words, é and \u00a0 more", "", None]
+        ids, first = run.encode(pa.array(texts), 1)
+        assert ids.tobytes() == b"".join(encode(t, 1).tobytes() for t in texts)
+        assert len(first) == len(texts) + 1
+        assert run.known.nbytes < 100_000  # one block's pieces, and what was remembered before
+
+
 @pytest.mark.parametrize("count", [0, 1, 63, 5000, 300_000])
 def test_coder_starts_at_every_checkpoint(count, monkeypatch):
     monkeypatch.setattr(tokenfiles, "LANES", 64)
