@@ -9,7 +9,11 @@ sentence to its last.
 A passage may start and end inside sentences and hold few whole ones.  So runs of 50
 words are compared too, wherever they start, and the whole sentences in a repeated
 one are covered as well.  To compare few of them, each run is first known by the
-lowest hash of its shorter runs: equal runs have the same one.
+lowest hash of its shorter runs: equal runs have the same one.  A bit map tells which
+of these occur twice; only runs around them are compared.
+
+Of equal spans in one block of texts only the first can be the first of all, so only
+that one is compared with other blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.staging import beside, stage
@@ -28,6 +33,9 @@ LEAST_WORDS = 30
 #: Equal words that make a repeated passage wherever they start, and the words of the shorter runs within.
 RUN_WORDS = 50
 MARK_WORDS = 20
+#: The bit map of repeated short runs has 2**_SLOT_BITS bits. More runs than that cost time, never a result.
+_SLOT_BITS = 27
+_SLOTS_IN_ROW = 32768  # of Spark's bitmap functions
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _ENDS = np.zeros(256, dtype=bool)
@@ -87,12 +95,12 @@ def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def run_marks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word (within the text) and hash of the short runs that are the lowest in a run of RUN_WORDS."""
+def run_marks(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """First word (within the block) and hash of the short runs that are the lowest in a run of RUN_WORDS."""
     words = find_words(block)
     n = len(words.starts)
     if n < RUN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     starts = np.arange(n - MARK_WORDS + 1)
     codes = hash_runs(hash_words(block, words), starts, starts + MARK_WORDS)
     within = RUN_WORDS - MARK_WORDS + 1
@@ -101,15 +109,12 @@ def run_marks(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lowest[texts[: len(lowest)] != texts[RUN_WORDS - 1 :]] = 0  # such a run would cross into the next text
     edge = np.zeros(within - 1, np.uint64)
     at = np.flatnonzero(_slide(np.concatenate([edge, lowest, edge]), within, np.maximum) == codes)
-    return texts[at], at - words.first[texts[at]], codes[at]
+    return at, codes[at]
 
 
-def marked_runs(block: Block, marks: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first and last whole sentence and hash of every run of RUN_WORDS around each text's marks."""
+def marked_runs(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first and last whole sentence and hash of every run of RUN_WORDS around the marks at these words."""
     places, _, first, words = find_sentences(block)
-    texts = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
-    at = np.concatenate([np.zeros(0, np.int64), *(np.array(m, np.int64) for m in marks)]) + words.first[texts]
-    at = at[at < words.first[texts + 1]]  # marks of another text with the same key may lie past the end
     texts = np.searchsorted(words.first, at, "right") - 1
     change = np.zeros(len(words.starts) + 1, np.int64)
     np.add.at(change, np.maximum(at + MARK_WORDS - RUN_WORDS, words.first[texts]), 1)
@@ -126,6 +131,49 @@ def marked_runs(block: Block, marks: list[list[int]]) -> tuple[np.ndarray, np.nd
     return texts, a - first[texts], b - first[texts], codes
 
 
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _shared_marks(source: DataFrame) -> np.ndarray:
+    """A bit map of the short runs that are a mark in two places or more."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in text_blocks(batches):
+            _, codes = run_marks(as_block(table["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["code"])
+
+    marks = source.select("text").mapInArrow(mark, "code long")
+    slot = F.shiftrightunsigned("code", 64 - _SLOT_BITS) + 1  # Spark's bitmaps count from 1
+    shared = marks.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select(slot.alias("slot"))
+    rows = shared.groupBy(F.bitmap_bucket_number("slot").alias("row")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
+    )
+    bits = np.zeros((1 << _SLOT_BITS) // 8, np.uint8)
+    size = _SLOTS_IN_ROW // 8
+    for r in stage(rows, "shared-marks").collect():  # 16 MB at most
+        bits[(r.row - 1) * size : r.row * size] = np.frombuffer(r.bits, np.uint8)
+    return bits
+
+
+def split_later(
+    keys: np.ndarray, texts: np.ndarray, a: np.ndarray, b: np.ndarray, codes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places that may be the first of their span, and those after an equal span here, one for each cover.
+
+    ``keys`` are the ranks of the texts' keys.
+    """
+    places = keys[texts] << 32 | a
+    order = np.lexsort((places, codes))
+    places, codes = places[order], codes[order]
+    opens = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    first = places == np.repeat(places[opens], np.diff(np.append(opens, len(codes))))
+    later = order[~first]
+    later = later[np.lexsort((b[later], a[later], texts[later]))]
+    same = (np.diff(texts[later]) == 0) & (np.diff(a[later]) == 0) & (np.diff(b[later]) == 0)
+    return order[first], later[np.append(True, ~same)[: len(later)]]
+
+
 def merge_spans(covers: pa.ListArray) -> pa.ListArray:
     """Each row's spans (a, b), which may overlap, as the fewest that cover the same sentences."""
     rows, spans = len(covers), covers.flatten()
@@ -153,38 +201,38 @@ def remove_repeats(
     with equal keys count as one text and keep what it keeps; null keys are left alone.
     """
 
-    def as_rows(table: pa.Table, texts: np.ndarray, codes: np.ndarray, **places: np.ndarray) -> pa.RecordBatch:
-        keys = pa.concat_arrays(table["key"].chunks).take(pa.array(texts))
-        numbers = [pa.array(x.astype(np.int32)) for x in places.values()]
-        return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), keys, *numbers], ["code", "key", *places])
+    source = frame.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+    kind = source.schema["key"].dataType.simpleString()
+    shared = frame.sparkSession.sparkContext.broadcast(_shared_marks(source))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for table in text_blocks(batches):
-            texts, a, b, codes = repeated_spans(as_block(table["text"]), least_words)
-            yield as_rows(table, texts, codes, a=a, b=b)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in text_blocks(batches):
-            texts, at, codes = run_marks(as_block(table["text"]))
-            yield as_rows(table, texts, codes, at=at)
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in text_blocks(batches):
-            texts, a, b, codes = marked_runs(as_block(table["text"]), table["marks"].to_pylist())
-            yield as_rows(table, texts, codes, a=a, b=b)
-
-    source = frame.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    kind = source.schema["key"].dataType.simpleString()
-    marks = stage(source.mapInArrow(mark, f"code long, key {kind}, at int"), "run-marks")
-    shared = stage(marks.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code"), "shared-marks")
-    marks = marks.join(beside(shared), "code").groupBy("key").agg(F.collect_set("at").alias("marks"))
-    marks = stage(marks, "marked-texts")
-    marked = source.join(beside(marks, marks.agg(F.sum(F.size("marks"))).first()[0] or 0), "key")
-    long_runs = stage(marked.mapInArrow(runs, f"code long, key {kind}, a int, b int"), "word-runs")
-    found = stage(source.mapInArrow(spans, f"code long, key {kind}, a int, b int"), "sentence-spans").union(long_runs)
-    firsts = found.groupBy("code").agg(F.min(F.struct("key", "a")).alias("first"), F.count("*").alias("n"))
-    firsts = stage(firsts.where("n > 1").drop("n"), "repeated-spans")
-    later = found.join(firsts, "code").where("struct(key, a) != first")
+            block = as_block(table["text"])
+            at, marks = run_marks(block)
+            slots = _slots(marks)
+            at = at[(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)]
+            found = zip(repeated_spans(block, least_words), marked_runs(block, at))
+            texts, a, b, codes = (np.concatenate(x) for x in found)
+            keys = pa.concat_arrays(table["key"].chunks)
+            ranks = pc.rank(keys, tiebreaker="dense").to_numpy().astype(np.int64)
+            first, later = split_later(ranks, texts, a, b, codes)
+            rows = np.concatenate([first, later])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(codes[rows].view(np.int64)),
+                    pa.array(np.arange(len(rows)) >= len(first)),
+                    keys.take(pa.array(texts[rows])),
+                    pa.array(a[rows].astype(np.int32)),
+                    pa.array(b[rows].astype(np.int32)),
+                ],
+                ["code", "later", "key", "a", "b"],
+            )
+
+    found = source.mapInArrow(spans, f"code long, later boolean, key {kind}, a int, b int")
+    # What is known to come later needs no comparison and is dealt out by its text.
+    by_code = Window.partitionBy(F.when(F.col("later"), F.xxhash64("key", "a")).otherwise(F.col("code")), "later")
+    later = found.withColumn("place", F.rank().over(by_code.orderBy("key", "a"))).where("later OR place > 1")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from sensorlake import session
 from sensorlake.llm import (
     decontamination,
     language,
@@ -109,6 +110,30 @@ def test_repeated_passages_may_start_and_end_inside_sentences(spark):
     assert got == {k: (t.replace(sentence, ""), 1) if k in (2, 3) else (t, 0) for k, t in rows}
 
 
+def test_spans_that_do_not_repeat_are_not_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "work_dir", lambda _, name: str(tmp_path / name))
+    rows = [(k, ". ".join(" ".join(words(12, 50 * k + n)) for n in range(30))) for k in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert passages.remove_repeats(frame).where("n_removed > 0").count() == 0
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert stored < sum(len(text) for _, text in rows) / 50
+
+
+def test_places_after_an_equal_span_match_a_plain_search():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 400):
+        keys = rng.integers(1, 15, 20)  # some texts share a key
+        texts, a, codes = rng.integers(0, 20, size), rng.integers(0, 5, size), rng.integers(0, 40, size).astype(np.uint64)
+        b = a + rng.integers(0, 3, size)
+        first, later = passages.split_later(keys, texts, a, b, codes)
+        places = list(zip(codes.tolist(), keys[texts].tolist(), a.tolist()))
+        lowest = {code: min(p for p in places if p[0] == code) for code in codes.tolist()}
+        assert sorted(first) == [k for k, p in enumerate(places) if p == lowest[p[0]]]
+        covers = [(texts[k], a[k], b[k]) for k in later]
+        assert len(covers) == len(set(covers))
+        assert set(covers) == {(texts[k], a[k], b[k]) for k, p in enumerate(places) if p != lowest[p[0]]}
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     items = [" ".join(words(n, 100 + n)) for n in (14, 37, 59)]
     bench = spark.createDataFrame([*enumerate(items), (8, None), (9, "too short")], "item_id long, text string")
